@@ -127,11 +127,10 @@ def max_tree_depth(model) -> int:
     return max(t.depth for t in model.trees)
 
 
-def save_models(models: Mapping[str, object], features: Sequence[str], path: str) -> None:
+def save_models(spark: SparkSession, models: Mapping[str, object], features: Sequence[str], path: str) -> None:
     """Save each network's model under ``path/<network>`` with its feature list."""
     for net, model in models.items():
         model.write().overwrite().save(f"{path}/{net}/model")
-        spark = SparkSession.getActiveSession()
         meta = json.dumps({"network": net, "features": list(features), "kind": type(model).__name__})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/{net}/meta")
 

@@ -189,3 +189,105 @@ def read_ingested_history(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_for(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_archive(spark, FeedPaths.in_folder(sf_dir).archive)
+
+
+# DuckDB statements that state what the ingest queries return, over views named
+# move_history, move_daily and prediction_archive. The common table expressions
+# below type the feed the same way the Spark code does; later statements build on
+# them.
+FEED_CTES_SQL = r"""
+typed_history AS (
+  SELECT *,
+    network AS network_raw,
+    lower(regexp_replace(network, '^\s+|\s+$', '', 'g')) AS net,
+    try_cast(nullif(regexp_extract(Report_Run_Date, '^(\d{4}-\d{2}-\d{2})( |$)', 1), '') AS DATE) AS report_day,
+    try_cast(nullif(regexp_extract(DispatchDate, '^(\d{4}-\d{2}-\d{2})( |$)', 1), '') AS DATE) AS dispatch_day,
+    CASE try_cast(IsExecuted AS DOUBLE) WHEN 0 THEN 0 WHEN 1 THEN 1 END AS y,
+    QtyMovedInPUM * MovedValue AS vom
+  FROM move_history
+),
+checked_history AS (
+  SELECT *,
+    CASE
+      WHEN net IS NULL OR net NOT IN ('npw', 'frozen', 'ambient', 'chilled') THEN 'no_model'
+      WHEN y IS NULL THEN 'bad_label'
+      WHEN DaystoSalvage IS NULL OR Distance IS NULL OR isnan(Distance) OR vom IS NULL OR isnan(vom)
+        THEN 'missing_feature'
+    END AS reason
+  FROM typed_history
+),
+valid_history AS (SELECT * FROM checked_history WHERE reason IS NULL),
+first_daily AS (
+  SELECT * FROM move_daily
+  QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY loaded_at) = 1
+),
+typed_daily AS (
+  SELECT *,
+    network AS network_raw,
+    lower(regexp_replace(network, '^\s+|\s+$', '', 'g')) AS net,
+    try_cast(nullif(regexp_extract(Report_Run_Date, '^(\d{4}-\d{2}-\d{2})( |$)', 1), '') AS DATE) AS report_day,
+    try_cast(nullif(regexp_extract(DispatchDate, '^(\d{4}-\d{2}-\d{2})( |$)', 1), '') AS DATE) AS dispatch_day,
+    CASE try_cast(IsExecuted AS DOUBLE) WHEN 0 THEN 0 WHEN 1 THEN 1 END AS y,
+    QtyMovedInPUM * MovedValue AS vom
+  FROM first_daily
+),
+checked_daily AS (
+  SELECT *,
+    CASE
+      WHEN net IS NULL OR net NOT IN ('npw', 'frozen', 'ambient', 'chilled') THEN 'no_model'
+      WHEN DaystoSalvage IS NULL OR Distance IS NULL OR isnan(Distance) OR vom IS NULL OR isnan(vom)
+        THEN 'missing_feature'
+    END AS reason
+  FROM typed_daily
+),
+scorable_daily AS (SELECT * FROM checked_daily WHERE reason IS NULL),
+current_archive AS (
+  SELECT rec_id, network, run_date, p_executed, prediction, prediction_gated, model_version, written_at,
+    count(*) OVER (PARTITION BY rec_id, run_date) AS publications
+  FROM prediction_archive
+  QUALIFY row_number() OVER (PARTITION BY rec_id, run_date ORDER BY written_at DESC) = 1
+),
+evaluated_archive AS (
+  SELECT c.*, d.y AS y
+  FROM current_archive c JOIN typed_daily d USING (rec_id)
+  WHERE d.y IS NOT NULL
+)
+"""
+
+HISTORY_INGEST_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT rec_id, net AS network, report_day AS Report_Run_Date, dispatch_day AS DispatchDate,
+  QtyMovedInPUM, MovedValue, DaystoSalvage, Distance, vom AS Value_of_move,
+  CAST(dispatch_day - report_day AS INTEGER) AS Time_duration_before_move, y AS IsExecuted, loaded_at
+FROM valid_history
+"""
+
+DAILY_INGEST_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT rec_id, net AS network, MaterialID_batchoutput, Batch, SourceDC, DestinationDC,
+  report_day AS Report_Run_Date, ArrivalDate, dispatch_day AS DispatchDate, ProductionDate, ExpirationDate,
+  QtyMovedInPUM, MovedValue, DaystoSalvage, WeekstoSalvage, ShelfLifeRemainingPercent, Freshness, Distance,
+  MovedWeight, ProductPlanningUnitsPerCase, QtyMovedInCases, SalvageDate, y AS IsExecuted,
+  vom AS Value_of_move, loaded_at AS first_loaded_at
+FROM scorable_daily
+"""
+
+REJECTED_ROWS_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT 'history' AS source, rec_id, network_raw AS network, reason, loaded_at
+FROM checked_history WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'daily' AS source, rec_id, network_raw AS network, reason, loaded_at
+FROM checked_daily WHERE reason IS NOT NULL
+"""
+
+REJECTION_SUMMARY_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT source, net AS network, reason, count(*) AS rows
+FROM (
+  SELECT 'history' AS source, net, reason FROM checked_history WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'daily' AS source, net, reason FROM checked_daily WHERE reason IS NOT NULL
+)
+GROUP BY ALL
+"""

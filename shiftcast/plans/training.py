@@ -69,14 +69,15 @@ _lock = threading.Lock()
 
 
 def membership(
-    valid: DataFrame, settings: ModelSettings, check: bool = True
+    valid: DataFrame, settings: ModelSettings, check: bool = True, split: bool = True
 ) -> tuple[DataFrame, list]:
     """Valid rows with their half and copy count, and the per-network class counts.
 
-    Only the per-network count table (one row per network) reaches the driver, to
-    check that both classes are present before anything is fitted.
+    With ``split`` false every row is a training row (as for a cross-validation
+    fold). Only the per-network count table (one row per network) reaches the
+    driver, to check that both classes are present before anything is fitted.
     """
-    split = with_half(valid, settings)
+    split = with_half(valid, settings) if split else valid.withColumn("half", F.lit(TRAIN))
     ratio_rows = [r for r in class_ratios(split, settings).collect() if r["network"] in settings.networks]
     if check:
         check_classes(ratio_rows, settings.networks)
