@@ -22,7 +22,7 @@ from shiftcast.operators.metrics import (
     gate_sweep,
     gated_precision,
 )
-from shiftcast.plans.ingest import FeedPaths, daily_outcomes, scorable_daily, valid_history
+from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, daily_outcomes, scorable_daily, valid_history
 from shiftcast.sources.tables import read_archive
 
 ARCHIVE_KEY = ("rec_id", "run_date")
@@ -281,3 +281,157 @@ def merge_with_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_merged(merged: DataFrame, path: str) -> None:
     """Write the merged table partitioned by origin and network."""
     merged.write.mode("overwrite").partitionBy("origin", "network").parquet(path)
+
+
+# DuckDB statements that state what these reports return (typed feed as in ingest).
+ARCHIVE_LATEST_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT * FROM current_archive
+"""
+
+EXACT_AUC_SQL = """
+per_score AS (
+  SELECT network, p_executed AS s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+  FROM scored GROUP BY ALL
+),
+below AS (
+  SELECT *, coalesce(sum(neg) OVER (PARTITION BY network ORDER BY s
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM per_score
+),
+auc AS (
+  SELECT network,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+      THEN sum(pos * (neg_below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+  FROM below GROUP BY ALL
+)
+"""
+
+ARCHIVE_REALIZED_METRICS_SQL = f"""
+WITH {FEED_CTES_SQL},
+scored AS (SELECT * FROM evaluated_archive),
+{EXACT_AUC_SQL}
+SELECT network, count(*) AS n,
+  count(*) FILTER (WHERE y = 0 AND prediction <> 1) AS tn,
+  count(*) FILTER (WHERE y = 0 AND prediction = 1) AS fp,
+  count(*) FILTER (WHERE y = 1 AND prediction <> 1) AS fn,
+  count(*) FILTER (WHERE y = 1 AND prediction = 1) AS tp,
+  CAST(count(*) FILTER (WHERE y = prediction) AS DOUBLE) / count(*) AS accuracy,
+  any_value(auc.auc) AS auc,
+  CAST(count(*) FILTER (WHERE prediction_gated = 1 AND y = 1) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE prediction_gated = 1), 0) AS gated_precision
+FROM scored JOIN auc USING (network) GROUP BY network
+"""
+
+GATE_SWEEP_SQL = """
+SELECT network, t AS threshold,
+  count(*) FILTER (WHERE prediction = 1 AND p_executed > t) AS gated,
+  count(*) FILTER (WHERE prediction = 1 AND p_executed > t AND y = 1) AS gated_executed,
+  CAST(count(*) FILTER (WHERE prediction = 1 AND p_executed > t AND y = 1) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE prediction = 1 AND p_executed > t), 0) AS precision,
+  CAST(count(*) FILTER (WHERE prediction = 1 AND p_executed > t AND y = 1) AS DOUBLE)
+    / nullif(count(*) FILTER (WHERE y = 1), 0) AS recall,
+  CAST(count(*) FILTER (WHERE (prediction = 1 AND p_executed > t AND y = 1)
+    OR (NOT (prediction = 1 AND p_executed > t) AND y = 0)) AS DOUBLE) / count(*) AS accuracy
+FROM scored, (VALUES (0.50::DOUBLE), (0.55::DOUBLE), (0.60::DOUBLE), (0.65::DOUBLE), (0.70::DOUBLE),
+  (0.75::DOUBLE), (0.80::DOUBLE), (0.85::DOUBLE), (0.90::DOUBLE), (0.95::DOUBLE)) g(t)
+GROUP BY ALL
+"""
+
+GATE_THRESHOLD_SWEEP_SQL = f"""
+WITH {FEED_CTES_SQL},
+scored AS (SELECT * FROM evaluated_archive)
+{GATE_SWEEP_SQL}
+"""
+
+CALIBRATION_SQL = """
+SELECT network, CAST(least(floor(p_executed * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+  avg(p_executed) AS mean_p, avg(CAST(y AS DOUBLE)) AS executed_share
+FROM scored GROUP BY ALL
+"""
+
+CALIBRATION_BINS_SQL = f"""
+WITH {FEED_CTES_SQL},
+scored AS (SELECT * FROM evaluated_archive)
+{CALIBRATION_SQL}
+"""
+
+ARCHIVE_SCORE_DRIFT_SQL = """
+SELECT rec_id, run_date, arg_max(network, written_at) AS network, count(*) AS publications,
+  arg_min(p_executed, written_at) AS first_p, arg_max(p_executed, written_at) AS last_p,
+  arg_max(p_executed, written_at) - arg_min(p_executed, written_at) AS delta,
+  arg_min(model_version, written_at) AS first_version, arg_max(model_version, written_at) AS last_version,
+  arg_min(prediction_gated, written_at) <> arg_max(prediction_gated, written_at) AS gate_changed
+FROM prediction_archive GROUP BY rec_id, run_date HAVING count(*) >= 2
+"""
+
+CURRENT_WITH_DAILY_SQL = """
+current_daily AS (
+  SELECT c.*, d.vom AS Value_of_move, d.SourceDC, d.DestinationDC
+  FROM current_archive c JOIN scorable_daily d ON d.rec_id = c.rec_id AND d.report_day = c.run_date
+)
+"""
+
+DAILY_PRIORITY_RANKING_SQL = f"""
+WITH {FEED_CTES_SQL}, {CURRENT_WITH_DAILY_SQL}
+SELECT network, run_date,
+  CAST(row_number() OVER (PARTITION BY network, run_date
+    ORDER BY p_executed DESC, Value_of_move DESC, rec_id ASC) AS INTEGER) AS rank,
+  rec_id, p_executed, Value_of_move, SourceDC, DestinationDC
+FROM current_daily WHERE prediction_gated = 1
+QUALIFY rank <= 10
+"""
+
+GATED_VALUE_BY_DAY_SQL = f"""
+WITH {FEED_CTES_SQL}, {CURRENT_WITH_DAILY_SQL}
+SELECT network, run_date, count(*) AS moves, sum(Value_of_move) AS value_all,
+  count(*) FILTER (WHERE prediction_gated = 1) AS moves_gated,
+  coalesce(sum(Value_of_move) FILTER (WHERE prediction_gated = 1), 0) AS value_gated,
+  coalesce(sum(Value_of_move) FILTER (WHERE prediction_gated = 1), 0) / nullif(sum(Value_of_move), 0)
+    AS gated_value_share
+FROM current_daily GROUP BY ALL
+"""
+
+NETWORK_DAY_COVERAGE_SQL = f"""
+WITH {FEED_CTES_SQL},
+pub AS (SELECT DISTINCT rec_id, run_date FROM prediction_archive),
+c AS (
+  SELECT d.net AS network, d.report_day AS run_date, count(*) AS scorable, count(p.rec_id) AS published
+  FROM scorable_daily d LEFT JOIN pub p ON p.rec_id = d.rec_id AND p.run_date = d.report_day
+  WHERE d.report_day IS NOT NULL GROUP BY ALL
+)
+SELECT network, run_date, scorable, published, scorable - published AS unpublished,
+  CASE WHEN scorable = published THEN 'complete' WHEN published = 0 THEN 'missing' ELSE 'partial' END AS status
+FROM c
+"""
+
+PUBLISHED_SUMMARY_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT c.network, c.run_date, count(*) AS rows,
+  count(*) FILTER (WHERE c.prediction = 1) AS predicted_positive,
+  count(*) FILTER (WHERE c.prediction_gated = 1) AS gated_positive,
+  count(d.y) AS known,
+  count(*) FILTER (WHERE d.y = 1) AS executed,
+  count(*) FILTER (WHERE c.prediction_gated = 1 AND d.y = 1) AS gated_executed
+FROM current_archive c LEFT JOIN typed_daily d USING (rec_id)
+GROUP BY ALL
+"""
+
+ATTACH_ARCHIVED_PREDICTIONS_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT d.rec_id, d.net AS network, d.report_day AS Report_Run_Date, d.DaystoSalvage, d.Distance,
+  d.vom AS Value_of_move, d.y AS IsExecuted, c.p_executed, c.prediction, c.prediction_gated, c.model_version
+FROM scorable_daily d JOIN current_archive c ON c.rec_id = d.rec_id AND c.run_date = d.report_day
+"""
+
+MERGE_WITH_HISTORY_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT 'history' AS origin, rec_id, net AS network, report_day AS Report_Run_Date, dispatch_day AS DispatchDate,
+  DaystoSalvage, Distance, vom AS Value_of_move, y AS IsExecuted,
+  CAST(NULL AS DOUBLE) AS p_executed, CAST(NULL AS DOUBLE) AS prediction, CAST(NULL AS INTEGER) AS prediction_gated
+FROM valid_history
+UNION ALL
+SELECT 'daily', d.rec_id, d.net, d.report_day, d.dispatch_day, d.DaystoSalvage, d.Distance, d.vom, d.y,
+  c.p_executed, c.prediction, c.prediction_gated
+FROM scorable_daily d JOIN current_archive c USING (rec_id)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.functions.columns import normalized_network, seconds_after_day_start, text_date
-from shiftcast.plans.ingest import FeedPaths, scorable_daily
+from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, scorable_daily
 from shiftcast.sources.tables import read_daily
 
 
@@ -41,3 +41,29 @@ def source_dc_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("MovedWeight").alias("weight_total"),
         F.count_distinct("DestinationDC").alias("destinations"),
     )
+
+
+# DuckDB statements that state what these reports return (typed feed as in ingest).
+LATE_DAILY_ROWS_SQL = f"""
+WITH {FEED_CTES_SQL},
+rows AS (
+  SELECT lower(regexp_replace(network, '^\\s+|\\s+$', '', 'g')) AS network,
+    try_cast(nullif(regexp_extract(Report_Run_Date, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})( |$)', 1), '') AS DATE) AS run_date,
+    loaded_at
+  FROM move_daily
+),
+d AS (
+  SELECT network, run_date, (epoch(loaded_at) - epoch(CAST(run_date AS TIMESTAMP))) / 3600.0 AS delay
+  FROM rows WHERE run_date IS NOT NULL
+)
+SELECT network, run_date, count(*) AS rows, count(*) FILTER (WHERE delay >= 24) AS late_rows,
+  max(delay) FILTER (WHERE delay >= 24) AS max_delay_hours
+FROM d GROUP BY ALL
+"""
+
+SOURCE_DC_DAILY_LOAD_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, SourceDC, report_day AS run_date, count(*) AS moves, sum(QtyMovedInPUM) AS qty_total,
+  sum(vom) AS value_total, sum(MovedWeight) AS weight_total, count(DISTINCT DestinationDC) AS destinations
+FROM scorable_daily WHERE report_day IS NOT NULL GROUP BY ALL
+"""

@@ -24,7 +24,7 @@ from shiftcast.functions.columns import (
     rate,
     seconds_after_day_start,
 )
-from shiftcast.plans.ingest import FeedPaths, scorable_daily, valid_history
+from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, scorable_daily, valid_history
 from shiftcast.sources.tables import read_history
 
 # Quantiles reported for every feature.
@@ -271,3 +271,151 @@ def distinct_materials_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.0
         .groupBy("network", "month")
         .agg(F.count(F.lit(1)).alias("moves"), F.approx_count_distinct("material", rsd).alias("materials"))
     )
+
+
+# DuckDB statements that state what these reports return (typed feed as in ingest).
+FEATURE_PROFILE_SQL = f"""
+WITH {FEED_CTES_SQL},
+rows AS (SELECT net AS network, CAST(DaystoSalvage AS DOUBLE) AS d, Distance AS s, vom AS v
+         FROM typed_history WHERE net IN ('npw', 'frozen', 'ambient', 'chilled')),
+long AS (
+  SELECT network, 'DaystoSalvage' AS feature, d AS x FROM rows
+  UNION ALL SELECT network, 'Distance', s FROM rows
+  UNION ALL SELECT network, 'Value_of_move', v FROM rows
+)
+SELECT network, feature, count(*) AS rows,
+  count(*) FILTER (WHERE x IS NULL) AS nulls,
+  count(*) FILTER (WHERE isnan(x)) AS nans,
+  min(x) FILTER (WHERE NOT isnan(x)) AS min,
+  max(x) FILTER (WHERE NOT isnan(x)) AS max,
+  avg(x) FILTER (WHERE NOT isnan(x)) AS mean
+FROM long GROUP BY ALL
+"""
+
+HISTORY_DUPLICATES_SQL = """
+SELECT rec_id, count(*) AS copies, count(DISTINCT (
+  network, MaterialID_batchoutput, Batch, SourceDC, DestinationDC, Report_Run_Date, ArrivalDate,
+  DispatchDate, ProductionDate, ExpirationDate, QtyMovedInPUM, MovedValue, DaystoSalvage, WeekstoSalvage,
+  ShelfLifeRemainingPercent, Freshness, Distance, MovedWeight, ProductPlanningUnitsPerCase,
+  QtyMovedInCases, SalvageDate, IsExecuted, loaded_at)) = 1 AS identical
+FROM move_history GROUP BY rec_id HAVING count(*) > 1
+"""
+
+EQUAL_FEATURE_CONFLICTS_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, DaystoSalvage, Distance, vom AS Value_of_move, count(*) AS rows,
+  count(*) FILTER (WHERE y = 1) AS executed
+FROM valid_history GROUP BY ALL
+HAVING count(*) FILTER (WHERE y = 1) > 0 AND count(*) FILTER (WHERE y = 0) > 0
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {FEED_CTES_SQL},
+spine AS (
+  SELECT * FROM (VALUES ('npw'), ('frozen'), ('ambient'), ('chilled')) n(network),
+    (VALUES ('DaystoSalvage'), ('Distance'), ('Value_of_move')) f(feature)
+),
+hist AS (
+  SELECT net AS network, 'DaystoSalvage' AS feature, CAST(DaystoSalvage AS DOUBLE) AS x FROM valid_history
+  UNION ALL SELECT net, 'Distance', Distance FROM valid_history
+  UNION ALL SELECT net, 'Value_of_move', vom FROM valid_history
+),
+day AS (
+  SELECT net AS network, 'DaystoSalvage' AS feature, CAST(DaystoSalvage AS DOUBLE) AS x FROM scorable_daily
+  UNION ALL SELECT net, 'Distance', Distance FROM scorable_daily
+  UNION ALL SELECT net, 'Value_of_move', vom FROM scorable_daily
+),
+h AS (SELECT network, feature, count(*) AS n, avg(x) AS m FROM hist GROUP BY ALL),
+d AS (SELECT network, feature, count(*) AS n, avg(x) AS m FROM day GROUP BY ALL)
+SELECT s.network, s.feature, coalesce(h.n, 0) AS history_rows, h.m AS history_mean,
+  coalesce(d.n, 0) AS daily_rows, d.m AS daily_mean, d.m - h.m AS difference
+FROM spine s LEFT JOIN h USING (network, feature) LEFT JOIN d USING (network, feature)
+"""
+
+LABEL_BALANCE_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, count(*) AS rows,
+  count(*) FILTER (WHERE y = 0) AS label0,
+  count(*) FILTER (WHERE y = 1) AS label1,
+  count(*) FILTER (WHERE y IS NULL) AS label_invalid,
+  CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / nullif(count(*) FILTER (WHERE y IS NOT NULL), 0) AS positive_share
+FROM typed_history WHERE net IN ('npw', 'frozen', 'ambient', 'chilled') GROUP BY ALL
+"""
+
+HISTORY_BACKFILL_ROWS_SQL = f"""
+WITH {FEED_CTES_SQL},
+rows AS (
+  SELECT net AS network, date_trunc('month', report_day)::DATE AS month,
+    (epoch(loaded_at) - epoch(CAST(report_day AS TIMESTAMP))) / 86400.0 AS delay
+  FROM valid_history WHERE report_day IS NOT NULL
+)
+SELECT network, month, count(*) AS rows, count(*) FILTER (WHERE delay >= 7) AS backfilled,
+  max(delay) FILTER (WHERE delay >= 7) AS max_delay_days
+FROM rows GROUP BY ALL
+"""
+
+LANE_EXECUTION_RATES_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, SourceDC, DestinationDC, count(*) AS moves,
+  count(*) FILTER (WHERE y = 1) AS executed,
+  CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / count(*) AS rate,
+  sum(vom) AS value_total
+FROM valid_history GROUP BY ALL
+"""
+
+MATERIAL_EXECUTION_TOP_SQL = f"""
+WITH {FEED_CTES_SQL},
+m AS (
+  SELECT net AS network, regexp_replace(MaterialID_batchoutput, '^0+', '') AS material, count(*) AS moves,
+    count(*) FILTER (WHERE y = 1) AS executed
+  FROM valid_history GROUP BY ALL
+)
+SELECT network, CAST(row_number() OVER (PARTITION BY network ORDER BY moves DESC, material ASC) AS INTEGER) AS rank,
+  material, moves, executed, CAST(executed AS DOUBLE) / moves AS rate
+FROM m QUALIFY rank <= 20
+"""
+
+MONTHLY_EXECUTION_RATE_SQL = f"""
+WITH {FEED_CTES_SQL},
+m AS (
+  SELECT net AS network, date_trunc('month', report_day)::DATE AS month, count(*) AS moves,
+    count(*) FILTER (WHERE y = 1) AS executed
+  FROM valid_history WHERE report_day IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT *, CAST(executed AS DOUBLE) / moves AS rate FROM m)
+SELECT a.network, a.month, a.moves, a.executed, a.rate, p.rate AS prev_rate, a.rate - p.rate AS change
+FROM r a LEFT JOIN r p ON p.network = a.network AND p.month = (a.month - INTERVAL 1 MONTH)::DATE
+"""
+
+ROLLING_EXECUTION_RATE_SQL = f"""
+WITH {FEED_CTES_SQL},
+d AS (
+  SELECT net AS network, report_day AS day, count(*) AS m, count(*) FILTER (WHERE y = 1) AS e
+  FROM valid_history WHERE report_day IS NOT NULL GROUP BY ALL
+)
+SELECT a.network, a.day, CAST(sum(b.m) AS BIGINT) AS moves_7d, CAST(sum(b.e) AS BIGINT) AS executed_7d,
+  CAST(sum(b.e) AS DOUBLE) / sum(b.m) AS rate_7d
+FROM d a JOIN d b ON a.network = b.network AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.network, a.day
+"""
+
+LEAD_TIME_DISTRIBUTION_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, CAST(dispatch_day - report_day AS INTEGER) AS lead_days, count(*) AS moves,
+  count(*) FILTER (WHERE y = 1) AS executed, CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / count(*) AS rate
+FROM valid_history GROUP BY ALL
+"""
+
+EXECUTION_BY_WEEKS_TO_SALVAGE_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, WeekstoSalvage, count(*) AS moves,
+  count(*) FILTER (WHERE y = 1) AS executed, CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / count(*) AS rate
+FROM valid_history GROUP BY ALL
+"""
+
+FRESHNESS_EXECUTION_RATES_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, lower(regexp_replace(Freshness, '^\\s+|\\s+$', '', 'g')) AS freshness, count(*) AS moves,
+  count(*) FILTER (WHERE y = 1) AS executed, CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / count(*) AS rate
+FROM valid_history GROUP BY ALL
+"""

@@ -28,7 +28,7 @@ from shiftcast.operators.sampling import (
     with_copies,
     with_half,
 )
-from shiftcast.plans.ingest import FeedPaths, valid_history
+from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, valid_history
 
 MEMBERSHIP_COLUMNS = (KEY, "network", "Report_Run_Date", *FEATURES, LEAD_TIME, LABEL, "half", "copies")
 
@@ -243,3 +243,25 @@ def windowed_training(spark: SparkSession, sf_dir: str, first: str = WINDOW_FIRS
     return summary.join(auc, "network", "left").select(
         "network", "train_rows", "test_rows", "n0", "n1", "ratio_f", "rebalanced_rows", "auc"
     )
+
+
+# DuckDB statement that states each valid history row's half and copy count.
+TRAINING_MEMBERSHIP_SQL = f"""
+WITH {FEED_CTES_SQL},
+u AS (
+  SELECT rec_id, net AS network, y AS IsExecuted,
+    CAST(('0x' || substr(md5('split:42:' || CAST(rec_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 AS u_split,
+    CAST(('0x' || substr(md5('resample:42:' || CAST(rec_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 AS u_res
+  FROM valid_history
+),
+r AS (
+  SELECT network,
+    (CAST(count(*) FILTER (WHERE u_split < 0.5 AND IsExecuted = 0) AS DOUBLE)
+      / nullif(count(*) FILTER (WHERE u_split < 0.5 AND IsExecuted = 1), 0)) / 3.0 AS f
+  FROM u GROUP BY network
+)
+SELECT rec_id, network, IsExecuted, CASE WHEN u_split < 0.5 THEN 'train' ELSE 'test' END AS half,
+  CAST(CASE WHEN u_split >= 0.5 THEN 0 WHEN IsExecuted = 0 THEN 1
+    ELSE floor(f) + CASE WHEN u_res < f - floor(f) THEN 1 ELSE 0 END END AS INTEGER) AS copies
+FROM u JOIN r USING (network)
+"""

@@ -41,7 +41,8 @@ def append(df: DataFrame, path: str, partition_by: str = "network", fmt: str = "
     df.write.format(fmt).mode("append").partitionBy(partition_by).save(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -49,7 +50,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Version folders under ``root`` whose write committed, oldest first."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = filesystem(spark, root)
     if not fs.exists(jroot):
         return []
     names = []

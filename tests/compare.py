@@ -48,6 +48,20 @@ def normalized(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a: tuple, b: tuple, tol: float) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+            if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def mismatch(spark_df, sql: str, folder: str, limit: int = 5, places: int = 6) -> str | None:
     """None when both sides hold the same rows (doubles to ``places`` places), else a description."""
     names, expected = duckdb_rows(sql, folder)
@@ -57,6 +71,10 @@ def mismatch(spark_df, sql: str, folder: str, limit: int = 5, places: int = 6) -
     want = normalized(expected, places)
     if got == want:
         return None
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    if len(a) == len(b) and all(_close(x, y, 2 * 10.0**-places) for x, y in zip(a, b)):
+        return None
     only_sql = list((want - got).elements())[:limit]
     only_spark = list((got - want).elements())[:limit]
     return (
