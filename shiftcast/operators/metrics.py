@@ -45,28 +45,30 @@ def score_bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def exact_auc(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    label: str = LABEL,
-    score: str = "p_executed",
-    buckets: int = 1 << 16,
-) -> DataFrame:
-    """Probability that a random positive outscores a random negative, ties counting half.
+def score_counts(df: DataFrame, group_cols: Sequence[str], label: str = LABEL, score: str = "p_executed") -> DataFrame:
+    """Label-0 and label-1 rows per group and distinct score (map-side combined).
 
-    Rows are first reduced to one row per distinct score (map-side combined). Each
-    score's negatives-below count is the negatives in lower buckets (a window over
-    at most ``buckets`` rows per group) plus the negatives at lower scores in its own
-    bucket (a window over that bucket only). Null for a group lacking a class.
+    Every threshold metric of a score can be computed from this table alone, so the
+    scored rows are read once however many metrics are wanted.
     """
-    g = list(group_cols)
     y = F.col(label)
-    per_score = (
+    return (
         df.filter(y.isin(0, 1) & F.col(score).isNotNull())
-        .groupBy(*g, score)
+        .groupBy(*group_cols, score)
         .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
-        .withColumn("_b", score_bucket(F.col(score), buckets))
     )
+
+
+def auc_from_counts(counts: DataFrame, group_cols: Sequence[str], score: str = "p_executed", buckets: int = 1 << 16) -> DataFrame:
+    """Exact AUC from :func:`score_counts`, ties counting half; null for a one-class group.
+
+    Each score's negatives-below count is the negatives in lower buckets (a window
+    over at most ``buckets`` rows per group) plus the negatives at lower scores in
+    its own bucket (a window over that bucket only), so no task orders a whole
+    group's scores.
+    """
+    g = list(group_cols)
+    per_score = counts.withColumn("_b", score_bucket(F.col(score), buckets))
     below_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = (
         per_score.groupBy(*g, "_b")
@@ -92,6 +94,45 @@ def exact_auc(
     return totals.select(*g, auc.alias("auc"))
 
 
+def exact_auc(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    label: str = LABEL,
+    score: str = "p_executed",
+    buckets: int = 1 << 16,
+) -> DataFrame:
+    """Probability that a random positive outscores a random negative, ties counting half."""
+    return auc_from_counts(score_counts(df, group_cols, label, score), group_cols, score, buckets)
+
+
+def threshold_metrics(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    label: str = LABEL,
+    score: str = "p_executed",
+    threshold: float = 0.5,
+    count_as: str = "n",
+) -> DataFrame:
+    """Confusion counts, accuracy and exact AUC of ``score > threshold`` from one pass.
+
+    For rows whose prediction is defined by the score itself; rows must carry a
+    0/1 label.
+    """
+    counts = score_counts(df, group_cols, label, score)
+    above = F.col(score) > F.lit(threshold)
+    confusion = counts.groupBy(*group_cols).agg(
+        (F.sum("_pos") + F.sum("_neg")).alias(count_as),
+        F.sum(F.when(~above, F.col("_neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(above, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~above, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(above, F.col("_pos")).otherwise(0)).alias("tp"),
+    )
+    confusion = confusion.select(
+        *group_cols, *[F.col(c).cast("long").alias(c) for c in (count_as, "tn", "fp", "fn", "tp")]
+    ).withColumn("accuracy", rate(F.col("tp") + F.col("tn"), F.col(count_as)))
+    return confusion.join(auc_from_counts(counts, group_cols, score), list(group_cols), "left")
+
+
 def gated_precision(
     df: DataFrame, group_cols: Sequence[str], label: str = LABEL, gate_col: str = "prediction_gated"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from shiftcast.config import DEFAULT_SETTINGS, FEATURES, KEY, LABEL, LEAD_TIME, ModelSettings
 from shiftcast.operators import forest
-from shiftcast.operators.metrics import confusion_counts, exact_auc
+from shiftcast.operators.metrics import threshold_metrics
 from shiftcast.operators.sampling import (
     TEST,
     TRAIN,
@@ -164,12 +164,13 @@ def training_summary(trained: TrainedNetworks) -> DataFrame:
 
 
 def holdout_metrics(scored: DataFrame) -> DataFrame:
-    """test_rows, confusion counts, accuracy and exact AUC per network."""
-    counts = confusion_counts(scored, ["network"], count_as="test_rows")
-    auc = exact_auc(scored, ["network"])
-    return counts.join(auc, "network", "left").select(
-        "network", "test_rows", "tn", "fp", "fn", "tp", "accuracy", "auc"
-    )
+    """test_rows, confusion counts, accuracy and exact AUC per network.
+
+    The prediction is p_executed > 0.5, so every measure comes from one table of
+    label counts per distinct score and the forest scores each row once.
+    """
+    metrics = threshold_metrics(scored, ["network"], count_as="test_rows")
+    return metrics.select("network", "test_rows", "tn", "fp", "fn", "tp", "accuracy", "auc")
 
 
 def history_path_of(sf_dir: str) -> str:
