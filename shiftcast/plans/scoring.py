@@ -142,7 +142,7 @@ def gbt_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # Candidate (trees, depth) settings for cross-validation; the first is the default recipe.
-FOREST_GRID = ((70, 10), (40, 6), (100, 12))
+FOREST_GRID = ((70, 10), (40, 6), (70, 8))
 CV_FOLDS = 3
 FOLD_SALT = "fold:42:"
 
@@ -175,7 +175,8 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
         return [(r["network"], trees, depth, i, r["auc"]) for r in auc]
 
     tasks = [(i, t, d, m, h) for (i, m, h) in folds for (t, d) in grid]
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # Every (fold, setting) fit is submitted at once; Spark interleaves their jobs.
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         results = [row for part in pool.map(run, tasks) for row in part]
     for _, m, _ in folds:
         m.unpersist()
