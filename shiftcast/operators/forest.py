@@ -57,8 +57,14 @@ def forest_estimator(settings: ModelSettings, num_trees: int | None = None, max_
     )
 
 
-def train_partitions(spark: SparkSession, settings: ModelSettings) -> int:
-    return settings.train_partitions or spark.sparkContext.defaultParallelism
+def train_partitions(spark: SparkSession, settings: ModelSettings, rows: int | None = None) -> int:
+    """Partitions for a network's training rows: fixed by the row count, not the run."""
+    if settings.train_partitions:
+        return settings.train_partitions
+    floor = max(1, spark.sparkContext.defaultParallelism // 2)
+    if rows is None:
+        return floor
+    return max(floor, -(-int(rows) // settings.rows_per_train_partition))
 
 
 def fit_per_network(
@@ -66,20 +72,22 @@ def fit_per_network(
     settings: ModelSettings,
     make_estimator: Callable[[], object] | None = None,
     networks: Sequence[str] | None = None,
+    rows_per_network: Mapping[str, int] | None = None,
 ) -> dict[str, object]:
     """Fit one model per network on the expanded (rebalanced) training rows.
 
     ``expanded`` holds every network; it should be persisted by the caller since
-    each fit filters it. Networks are fitted concurrently.
+    each fit filters it. Networks are fitted concurrently. ``rows_per_network``
+    (expected training rows) sizes each network's partitioning.
     """
     spark = expanded.sparkSession
-    parts = train_partitions(spark, settings)
     nets = list(networks or settings.networks)
     make = make_estimator or (lambda: forest_estimator(settings))
+    sizes = rows_per_network or {}
 
     def fit(net: str):
         rows = expanded.filter(F.col("network") == net)
-        frame = training_frame(rows, settings, parts)
+        frame = training_frame(rows, settings, train_partitions(spark, settings, sizes.get(net)))
         return net, make().fit(frame)
 
     with ThreadPoolExecutor(max_workers=max(1, len(nets))) as pool:

@@ -49,11 +49,14 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], label: str = LABEL, s
     """Label-0 and label-1 rows per group and distinct score (map-side combined).
 
     Every threshold metric of a score can be computed from this table alone, so the
-    scored rows are read once however many metrics are wanted.
+    scored rows are read once however many metrics are wanted. Only the label is
+    filtered here: a filter on a model score would be pushed below the projection
+    that computes it and evaluate the model twice per row. Null scores form their
+    own group, which the metrics skip.
     """
     y = F.col(label)
     return (
-        df.filter(y.isin(0, 1) & F.col(score).isNotNull())
+        df.filter(y.isin(0, 1))
         .groupBy(*group_cols, score)
         .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
     )
@@ -68,7 +71,7 @@ def auc_from_counts(counts: DataFrame, group_cols: Sequence[str], score: str = "
     group's scores.
     """
     g = list(group_cols)
-    per_score = counts.withColumn("_b", score_bucket(F.col(score), buckets))
+    per_score = counts.filter(F.col(score).isNotNull()).withColumn("_b", score_bucket(F.col(score), buckets))
     below_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = (
         per_score.groupBy(*g, "_b")
@@ -118,7 +121,18 @@ def threshold_metrics(
     For rows whose prediction is defined by the score itself; rows must carry a
     0/1 label.
     """
-    counts = score_counts(df, group_cols, label, score)
+    return metrics_from_counts(score_counts(df, group_cols, label, score), group_cols, score, threshold, count_as)
+
+
+def metrics_from_counts(
+    counts: DataFrame,
+    group_cols: Sequence[str],
+    score: str = "p_executed",
+    threshold: float = 0.5,
+    count_as: str = "n",
+) -> DataFrame:
+    """Confusion counts, accuracy and exact AUC of ``score > threshold`` from :func:`score_counts`."""
+    counts = counts.filter(F.col(score).isNotNull())
     above = F.col(score) > F.lit(threshold)
     confusion = counts.groupBy(*group_cols).agg(
         (F.sum("_pos") + F.sum("_neg")).alias(count_as),

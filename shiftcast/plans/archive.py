@@ -126,7 +126,7 @@ def archive_score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_with_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current predictions joined to their scorable daily row on rec_id and report day."""
-    daily = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily).select(
+    daily = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily, columns=("SourceDC", "DestinationDC")).select(
         "rec_id",
         F.col("Report_Run_Date").alias("run_date"),
         "Value_of_move",
@@ -172,7 +172,7 @@ def gated_value_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def network_day_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per network and report day: scorable recommendations, how many were published, status."""
     paths = FeedPaths.in_folder(sf_dir)
-    daily = scorable_daily(spark, paths.daily).filter(F.col("Report_Run_Date").isNotNull())
+    daily = scorable_daily(spark, paths.daily, columns=()).filter(F.col("Report_Run_Date").isNotNull())
     published_keys = (
         read_archive(spark, paths.archive).select("rec_id", "run_date").distinct().withColumn("_published", F.lit(True))
     )
@@ -216,7 +216,7 @@ def published_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_archived_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each scorable daily recommendation with its stored current prediction; own label kept."""
-    daily = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily)
+    daily = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily, columns=())
     current = current_for(spark, sf_dir).select(
         "rec_id", "run_date", "p_executed", "prediction", "prediction_gated", "model_version"
     )
@@ -273,7 +273,7 @@ def merge_with_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     paths = FeedPaths.in_folder(sf_dir)
     return merged_with_history(
         valid_history(spark, paths.history, DEFAULT_SETTINGS),
-        scorable_daily(spark, paths.daily),
+        scorable_daily(spark, paths.daily, columns=()),
         current_for(spark, sf_dir),
     )
 

@@ -33,7 +33,7 @@ def late_daily_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_dc_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Planned outbound moves, quantity, value, weight and destinations per source DC and day."""
-    rows = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily).filter(F.col("Report_Run_Date").isNotNull())
+    rows = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily, columns=("SourceDC", "DestinationDC", "MovedWeight")).filter(F.col("Report_Run_Date").isNotNull())
     return rows.groupBy("network", "SourceDC", F.col("Report_Run_Date").alias("run_date")).agg(
         F.count(F.lit(1)).alias("moves"),
         F.sum("QtyMovedInPUM").alias("qty_total"),

@@ -140,7 +140,7 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
         [(n, f) for n in DEFAULT_SETTINGS.networks for f in FEATURES], "network string, feature string"
     )
     history = means(valid_history(spark, paths.history), "history")
-    daily = means(scorable_daily(spark, paths.daily), "daily")
+    daily = means(scorable_daily(spark, paths.daily, columns=()), "daily")
     out = spine.join(history, ["network", "feature"], "left").join(daily, ["network", "feature"], "left")
     return out.select(
         "network",

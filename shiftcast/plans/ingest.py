@@ -90,25 +90,61 @@ def valid_history(spark: SparkSession, history_path: str, settings: ModelSetting
     return usable(checked_history_rows(spark, history_path, settings))
 
 
-def first_daily_rows(spark: SparkSession, daily_path: str) -> DataFrame:
-    """Each daily recommendation's first delivery, columns as stored."""
-    return first_arrival(read_daily(spark, daily_path), ("rec_id",), "loaded_at")
+# Daily columns that typing and validation read.
+DAILY_CHECK_COLUMNS = (
+    "network",
+    "Report_Run_Date",
+    "DispatchDate",
+    "QtyMovedInPUM",
+    "MovedValue",
+    "DaystoSalvage",
+    "Distance",
+    LABEL,
+)
+
 
+def first_daily_rows(spark: SparkSession, daily_path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Each daily recommendation's first delivery, columns as stored.
 
-def checked_daily_rows(spark: SparkSession, daily_path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    ``columns`` limits the carried columns (rec_id and loaded_at always come along),
+    so the dedup shuffles only what the caller reads.
+    """
+    raw = read_daily(spark, daily_path)
+    if columns is not None:
+        keep = ["rec_id", "loaded_at", *[c for c in columns if c not in ("rec_id", "loaded_at")]]
+        raw = raw.select(*dict.fromkeys(keep))
+    return first_arrival(raw, ("rec_id",), "loaded_at")
+
+
+def checked_daily_rows(
+    spark: SparkSession,
+    daily_path: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    columns: tuple[str, ...] | None = None,
+) -> DataFrame:
     """One typed row per daily rec_id, with ``reason`` null for scorable rows."""
-    return checked_daily(first_daily_rows(spark, daily_path), settings.networks, settings.features)
+    carried = None if columns is None else (*DAILY_CHECK_COLUMNS, *columns)
+    return checked_daily(first_daily_rows(spark, daily_path, carried), settings.networks, settings.features)
 
 
-def scorable_daily(spark: SparkSession, daily_path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scorable daily rows, one per rec_id, in the published column layout."""
-    rows = usable(checked_daily_rows(spark, daily_path, settings))
-    return rows.withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
+def scorable_daily(
+    spark: SparkSession,
+    daily_path: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    columns: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Scorable daily rows, one per rec_id, in the published column layout.
+
+    With ``columns``, only those daily columns are carried besides the ones
+    validation needs and the derived ones.
+    """
+    rows = usable(checked_daily_rows(spark, daily_path, settings, columns)).withColumnRenamed("loaded_at", "first_loaded_at")
+    return rows.select(*[c for c in DAILY_COLUMNS if c in rows.columns])
 
 
 def daily_outcomes(spark: SparkSession, daily_path: str) -> DataFrame:
     """rec_id and its typed label (null when unknown or invalid), from the first delivery."""
-    return first_daily_rows(spark, daily_path).select("rec_id", label_value(LABEL).alias("outcome"))
+    return first_daily_rows(spark, daily_path, (LABEL,)).select("rec_id", label_value(LABEL).alias("outcome"))
 
 
 def history_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shiftcast.operators.validation import quarantined, usable
 from shiftcast.plans.archive import current_for
 from shiftcast.plans.ingest import DAILY_COLUMNS, FeedPaths, checked_daily_rows, checked_history_rows
 from shiftcast.plans.scoring import score_daily, scored_daily_for
-from shiftcast.plans.training import holdout_metrics, train_networks, training_summary
+from shiftcast.plans.training import train_networks, training_summary
 from shiftcast.session import scratch_path
 from shiftcast.sources.sinks import (
     append,
@@ -150,7 +150,7 @@ def run_daily(
     quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
     quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
 
-    metrics = holdout_metrics(trained.holdout_scores())
+    metrics = trained.holdout_metrics()
     metrics.write.mode("overwrite").parquet(f"{output_dir}/holdout_metrics")
 
     scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)

@@ -26,6 +26,7 @@ from shiftcast.plans.archive import current_for
 from shiftcast.plans.ingest import DAILY_OUTPUT_COLUMNS, FeedPaths, scorable_daily
 from shiftcast.plans.training import (
     TrainedNetworks,
+    expected_rows,
     holdout_metrics,
     membership,
     train_networks,
@@ -124,7 +125,7 @@ def refit(trained: TrainedNetworks, make_estimator) -> dict:
         trained.half(TRAIN).select(KEY, "network", *settings.features, LABEL, "copies")
     ).persist()
     try:
-        return forest.fit_per_network(expanded, settings, make_estimator)
+        return forest.fit_per_network(expanded, settings, make_estimator, rows_per_network=expected_rows(trained.ratios))
     finally:
         expanded.unpersist()
 
@@ -136,7 +137,7 @@ def gbt_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     models = refit(trained, lambda: forest.gbt_estimator(settings, GBT_ITERATIONS, GBT_DEPTH, GBT_STEP))
     scored = forest.score(trained.half(TEST), models, settings)
     metrics = holdout_metrics(scored).select("network", "test_rows", "auc", "accuracy")
-    forest_auc = holdout_metrics(trained.holdout_scores()).select("network", F.col("auc").alias("forest_auc"))
+    forest_auc = trained.holdout_metrics().select("network", F.col("auc").alias("forest_auc"))
     described = f"maxIter={GBT_ITERATIONS}, maxDepth={GBT_DEPTH}, stepSize={GBT_STEP}, seed={settings.seed}"
     return metrics.join(forest_auc, "network", "left").withColumn("settings", F.lit(described))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from shiftcast.config import DEFAULT_SETTINGS, FEATURES, KEY, LABEL, LEAD_TIME, ModelSettings
 from shiftcast.operators import forest
-from shiftcast.operators.metrics import threshold_metrics
+from shiftcast.operators.metrics import metrics_from_counts, score_counts, threshold_metrics
 from shiftcast.operators.sampling import (
     TEST,
     TRAIN,
@@ -52,6 +52,8 @@ class TrainedNetworks:
     membership: DataFrame
     ratios: list
     models: dict = field(default_factory=dict)
+    _scores: DataFrame | None = None
+    _metrics: DataFrame | None = None
 
     def ratio_table(self) -> DataFrame:
         spark = self.membership.sparkSession
@@ -61,7 +63,24 @@ class TrainedNetworks:
         return self.membership.filter(F.col("half") == name)
 
     def holdout_scores(self) -> DataFrame:
-        return forest.score(self.half(TEST), self.models, self.settings)
+        """The forest's scores of every test-half row, computed once and kept.
+
+        Holdout metrics, calibration, gate sweeps and the score audit all read
+        these rows, so the forests score the test half a single time.
+        """
+        if self._scores is None:
+            scored = forest.score(self.half(TEST), self.models, self.settings)
+            self._scores = scored.select(
+                KEY, "network", LABEL, "p_executed", "prediction", "prediction_gated"
+            ).persist()
+        return self._scores
+
+    def holdout_metrics(self) -> DataFrame:
+        """Holdout metrics per network, derived from a kept table of label counts per score."""
+        if self._metrics is None:
+            counts = score_counts(self.holdout_scores(), ["network"]).persist()
+            self._metrics = _holdout_columns(metrics_from_counts(counts, ["network"], count_as="test_rows"))
+        return self._metrics
 
 
 _cache: dict[tuple, TrainedNetworks] = {}
@@ -93,16 +112,26 @@ def fit_networks(
 ) -> TrainedNetworks:
     """Split, rebalance and fit one model per network on already-validated rows."""
     members, ratio_rows = membership(valid, settings)
-    members = members.select(*[c for c in MEMBERSHIP_COLUMNS if c in members.columns]).persist()
+    members = members.select(*[c for c in MEMBERSHIP_COLUMNS if c in members.columns])
+    # Spread rows over at least the session's parallelism (a table stored as few
+    # large files would otherwise be scored and fitted by a handful of tasks);
+    # hashing on the id keeps the copies of a repeated load together.
+    spread = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
+    members = members.repartition(spread, KEY).persist()
     expanded = expand_copies(members.filter(F.col("half") == TRAIN).select(KEY, "network", *settings.features, LABEL, "copies"))
     expanded = expanded.persist()
     try:
-        models = forest.fit_per_network(expanded, settings, make_estimator)
+        models = forest.fit_per_network(expanded, settings, make_estimator, rows_per_network=expected_rows(ratio_rows))
     finally:
         expanded.unpersist()
     return TrainedNetworks(settings, members, ratio_rows, models)
 
 
+def expected_rows(ratio_rows: list) -> dict[str, int]:
+    """Expected rebalanced training rows per network: n0 + n1 * f."""
+    return {r["network"]: int(r["n0"] + r["n1"] * (r["ratio_f"] or 0.0)) for r in ratio_rows}
+
+
 def train_networks(
     spark: SparkSession,
     history_path: str,
@@ -169,7 +198,10 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     The prediction is p_executed > 0.5, so every measure comes from one table of
     label counts per distinct score and the forest scores each row once.
     """
-    metrics = threshold_metrics(scored, ["network"], count_as="test_rows")
+    return _holdout_columns(threshold_metrics(scored, ["network"], count_as="test_rows"))
+
+
+def _holdout_columns(metrics: DataFrame) -> DataFrame:
     return metrics.select("network", "test_rows", "tn", "fp", "fn", "tp", "accuracy", "auc")
 
 
@@ -191,8 +223,7 @@ def training_membership(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """AUC, accuracy and confusion counts of each forest on its untouched test half."""
-    trained = train_networks(spark, history_path_of(sf_dir))
-    return holdout_metrics(trained.holdout_scores())
+    return train_networks(spark, history_path_of(sf_dir)).holdout_metrics()
 
 
 def forest_holdout_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,10 +250,8 @@ def forest_with_lead_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = history_path_of(sf_dir)
     four = DEFAULT_SETTINGS.with_features(*FEATURES, LEAD_TIME)
     trained = train_networks(spark, path, four)
-    base = holdout_metrics(train_networks(spark, path).holdout_scores()).select(
-        "network", F.col("auc").alias("auc_three_features")
-    )
-    metrics = holdout_metrics(trained.holdout_scores())
+    base = train_networks(spark, path).holdout_metrics().select("network", F.col("auc").alias("auc_three_features"))
+    metrics = trained.holdout_metrics()
     return (
         trained.ratio_table()
         .join(metrics.select("network", "auc", "accuracy"), "network")
@@ -240,7 +269,7 @@ def windowed_training(spark: SparkSession, sf_dir: str, first: str = WINDOW_FIRS
     """Retrain the forests on report days in [first, last] only and evaluate them."""
     trained = train_networks(spark, history_path_of(sf_dir), DEFAULT_SETTINGS, (first, last))
     summary = training_summary(trained)
-    auc = holdout_metrics(trained.holdout_scores()).select("network", "auc")
+    auc = trained.holdout_metrics().select("network", "auc")
     return summary.join(auc, "network", "left").select(
         "network", "train_rows", "test_rows", "n0", "n1", "ratio_f", "rebalanced_rows", "auc"
     )
