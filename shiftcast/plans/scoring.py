@@ -43,9 +43,12 @@ def score_daily(daily: DataFrame, models: dict, settings: ModelSettings = DEFAUL
 
 
 def scored_daily_for(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Today's scored recommendations, scored once per session and kept for every report."""
     paths = FeedPaths.in_folder(sf_dir)
     trained = train_networks(spark, paths.history)
-    return score_daily(scorable_daily(spark, paths.daily), trained.models, trained.settings)
+    return trained.kept_daily_scores(
+        paths.daily, lambda: score_daily(scorable_daily(spark, paths.daily), trained.models, trained.settings)
+    )
 
 
 def daily_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,6 +54,13 @@ class TrainedNetworks:
     models: dict = field(default_factory=dict)
     _scores: DataFrame | None = None
     _metrics: DataFrame | None = None
+    _daily: dict = field(default_factory=dict)
+
+    def kept_daily_scores(self, daily_path: str, score) -> DataFrame:
+        """Scores of a daily table, computed once per table by ``score`` and kept."""
+        if daily_path not in self._daily:
+            self._daily[daily_path] = score().persist()
+        return self._daily[daily_path]
 
     def ratio_table(self) -> DataFrame:
         spark = self.membership.sparkSession
@@ -110,20 +117,29 @@ def fit_networks(
     settings: ModelSettings = DEFAULT_SETTINGS,
     make_estimator=None,
 ) -> TrainedNetworks:
-    """Split, rebalance and fit one model per network on already-validated rows."""
-    members, ratio_rows = membership(valid, settings)
-    members = members.select(*[c for c in MEMBERSHIP_COLUMNS if c in members.columns])
-    # Spread rows over at least the session's parallelism (a table stored as few
-    # large files would otherwise be scored and fitted by a handful of tasks);
-    # hashing on the id keeps the copies of a repeated load together.
-    spread = max(members.rdd.getNumPartitions(), members.sparkSession.sparkContext.defaultParallelism)
-    members = members.repartition(spread, KEY).persist()
+    """Split, rebalance and fit one model per network on already-validated rows.
+
+    The split rows are hashed into at least the session's parallelism by rec_id
+    (so a table stored as a few large files is still scored and fitted by many
+    tasks, and copies of a repeated load stay together) and kept: the class count
+    that checks every network and the membership both read that one copy.
+    """
+    keep = [c for c in MEMBERSHIP_COLUMNS if c in valid.columns or c == "half"]
+    split = with_half(valid, settings).select(*[c for c in keep if c != "copies"])
+    spark = valid.sparkSession
+    spread = max(split.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    split = split.repartition(spread, KEY).persist()
+    ratio_rows = [r for r in class_ratios(split, settings).collect() if r["network"] in settings.networks]
+    check_classes(ratio_rows, settings.networks)
+    ratios = spark.createDataFrame([tuple(r[c] for c in RATIO_SCHEMA.names) for r in ratio_rows], RATIO_SCHEMA)
+    members = with_copies(split, ratios, settings).persist()
     expanded = expand_copies(members.filter(F.col("half") == TRAIN).select(KEY, "network", *settings.features, LABEL, "copies"))
     expanded = expanded.persist()
     try:
         models = forest.fit_per_network(expanded, settings, make_estimator, rows_per_network=expected_rows(ratio_rows))
     finally:
         expanded.unpersist()
+        split.unpersist()
     return TrainedNetworks(settings, members, ratio_rows, models)
 
 
