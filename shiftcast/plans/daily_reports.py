@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.functions.columns import normalized_network, seconds_after_day_start, text_date
+from shiftcast.functions.columns import normalized_network, rate, seconds_after_day_start, text_date
 from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, scorable_daily
 from shiftcast.sources.tables import read_daily
 
@@ -43,6 +43,25 @@ def source_dc_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+
+def salvage_value_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per network and report day: recommended moves whose batch is already past salvage.
+
+    Scorable daily rows (one per rec_id) with a readable report day; a batch is past
+    salvage when its days to salvage are negative.
+    """
+    rows = scorable_daily(spark, FeedPaths.in_folder(sf_dir).daily, columns=()).filter(
+        F.col("Report_Run_Date").isNotNull()
+    )
+    past = F.col("DaystoSalvage") < 0
+    out = rows.groupBy("network", F.col("Report_Run_Date").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_if(past).alias("moves_past_salvage"),
+        F.sum("Value_of_move").alias("value_all"),
+        F.sum(F.when(past, F.col("Value_of_move")).otherwise(F.lit(0.0))).alias("value_past_salvage"),
+    )
+    return out.withColumn("value_share_past_salvage", rate("value_past_salvage", "value_all"))
+
 # DuckDB statements that state what these reports return (typed feed as in ingest).
 LATE_DAILY_ROWS_SQL = f"""
 WITH {FEED_CTES_SQL},
@@ -67,3 +86,12 @@ SELECT net AS network, SourceDC, report_day AS run_date, count(*) AS moves, sum(
   sum(vom) AS value_total, sum(MovedWeight) AS weight_total, count(DISTINCT DestinationDC) AS destinations
 FROM scorable_daily WHERE report_day IS NOT NULL GROUP BY ALL
 """
+
+SALVAGE_VALUE_AT_RISK_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT net AS network, report_day AS run_date, count(*) AS moves,
+  count(*) FILTER (WHERE DaystoSalvage < 0) AS moves_past_salvage, sum(vom) AS value_all,
+  coalesce(sum(vom) FILTER (WHERE DaystoSalvage < 0), 0) AS value_past_salvage,
+  coalesce(sum(vom) FILTER (WHERE DaystoSalvage < 0), 0) / nullif(sum(vom), 0) AS value_share_past_salvage
+FROM scorable_daily WHERE report_day IS NOT NULL GROUP BY ALL
+"""

@@ -273,6 +273,36 @@ def distinct_materials_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.0
     )
 
 
+
+def lane_reroute_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per network and lane: the usual distance and the share of moves that went further.
+
+    A lane's distance is fixed except when a move is rerouted, so its usual distance
+    is its most frequent one (ties to the shorter). Rows are first reduced to one
+    row per lane and distance, so a busy lane never reaches one task whole.
+    """
+    per_distance = _valid(spark, sf_dir).groupBy("network", "SourceDC", "DestinationDC", "Distance").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(LABEL) == 1).alias("_e")
+    )
+    lane = ["network", "SourceDC", "DestinationDC"]
+    usual = per_distance.groupBy(*lane).agg(
+        F.max(F.struct(F.col("_n"), (-F.col("Distance")).alias("_neg"))).alias("_top")
+    ).select(*lane, (-F.col("_top._neg")).alias("usual_distance"))
+    further = F.col("Distance") > F.col("usual_distance")
+    out = per_distance.join(usual, lane).groupBy(*lane, "usual_distance").agg(
+        F.sum("_n").alias("moves"),
+        F.sum(F.when(further, F.col("_n")).otherwise(0)).alias("rerouted"),
+        F.sum(F.when(further, F.col("_e")).otherwise(0)).alias("rerouted_executed"),
+    )
+    return out.select(
+        *lane,
+        "usual_distance",
+        F.col("moves").cast("long").alias("moves"),
+        F.col("rerouted").cast("long").alias("rerouted"),
+        rate("rerouted", "moves").alias("rerouted_share"),
+        rate("rerouted_executed", "rerouted").alias("rerouted_rate"),
+    )
+
 # DuckDB statements that state what these reports return (typed feed as in ingest).
 FEATURE_PROFILE_SQL = f"""
 WITH {FEED_CTES_SQL},
@@ -419,3 +449,21 @@ SELECT net AS network, lower(regexp_replace(Freshness, '^\\s+|\\s+$', '', 'g'))
   count(*) FILTER (WHERE y = 1) AS executed, CAST(count(*) FILTER (WHERE y = 1) AS DOUBLE) / count(*) AS rate
 FROM valid_history GROUP BY ALL
 """
+
+LANE_REROUTE_SHARE_SQL = f"""
+WITH {FEED_CTES_SQL},
+d AS (
+  SELECT net AS network, SourceDC, DestinationDC, Distance, count(*) AS n, count(*) FILTER (WHERE y = 1) AS e
+  FROM valid_history GROUP BY ALL
+),
+u AS (
+  SELECT network, SourceDC, DestinationDC, Distance AS usual_distance FROM d
+  QUALIFY row_number() OVER (PARTITION BY network, SourceDC, DestinationDC ORDER BY n DESC, Distance ASC) = 1
+)
+SELECT network, SourceDC, DestinationDC, usual_distance, CAST(sum(n) AS BIGINT) AS moves,
+  CAST(coalesce(sum(n) FILTER (WHERE Distance > usual_distance), 0) AS BIGINT) AS rerouted,
+  coalesce(sum(n) FILTER (WHERE Distance > usual_distance), 0) / sum(n) AS rerouted_share,
+  sum(e) FILTER (WHERE Distance > usual_distance) / nullif(sum(n) FILTER (WHERE Distance > usual_distance), 0)
+    AS rerouted_rate
+FROM d JOIN u USING (network, SourceDC, DestinationDC) GROUP BY ALL
+"""
