@@ -21,11 +21,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
