@@ -154,8 +154,9 @@ def run_daily(
     metrics.write.mode("overwrite").parquet(f"{output_dir}/holdout_metrics")
 
     scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
+    scored = trained.kept_daily_scores(paths.daily, lambda: score_daily(scorable, trained.models, settings))
     predictions_path = f"{output_dir}/predictions"
-    publish_overwrite(score_daily(scorable, trained.models, settings), predictions_path)
+    publish_overwrite(scored, predictions_path)
     published = spark.read.parquet(predictions_path)
 
     history_counts = history.groupBy("network").agg(

@@ -237,6 +237,12 @@ def training_membership(spark: SparkSession, sf_dir: str) -> DataFrame:
     return members.select(KEY, "network", LABEL, "half", "copies")
 
 
+def write_membership(spark: SparkSession, history_path: str, path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
+    """Write every valid row's half and copy count, partitioned by network, for later runs to reuse."""
+    members, _ = membership(valid_history(spark, history_path, settings), settings, check=False)
+    members.select(KEY, "network", LABEL, "half", "copies").write.mode("overwrite").partitionBy("network").parquet(path)
+
+
 def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """AUC, accuracy and confusion counts of each forest on its untouched test half."""
     return train_networks(spark, history_path_of(sf_dir)).holdout_metrics()

@@ -80,3 +80,25 @@ def test_resume_appends_only_unpublished_days_and_only_once(spark, scratch):
     assert sorted(r["rec_id"] for r in appended.collect()) == [2, 3, 5]
     assert publishing.resume_publication(spark, table, scored).count() == 0
     assert publishing.read_published(spark, table).filter("rec_id = 1").first()["p_executed"] == 0.2
+
+
+def test_ingest_accounts_for_every_row_once(spark, small, scratch):
+    from shiftcast.plans.ingest import FeedPaths, write_ingest
+
+    paths = FeedPaths.in_folder(small)
+    out = write_ingest(spark, paths, scratch)
+    history_rows = spark.read.parquet(paths.history).count()
+    daily_ids = spark.read.parquet(paths.daily).select("rec_id").distinct().count()
+    quarantine = spark.read.parquet(out["quarantine"])
+    assert spark.read.parquet(out["history"]).count() + quarantine.filter("source = 'history'").count() == history_rows
+    assert spark.read.parquet(out["daily"]).count() + quarantine.filter("source = 'daily'").count() == daily_ids
+
+
+def test_membership_table_round_trip(spark, small, scratch):
+    from shiftcast.plans.ingest import FeedPaths
+    from shiftcast.plans.training import training_membership, write_membership
+
+    write_membership(spark, FeedPaths.in_folder(small).history, f"{scratch}/members")
+    stored = spark.read.parquet(f"{scratch}/members").select("rec_id", "network", "IsExecuted", "half", "copies")
+    fresh = training_membership(spark, small)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect()))
