@@ -179,3 +179,11 @@ def test_calibration_puts_probability_one_in_the_top_bin(spark):
     df = spark.createDataFrame([("a", 1, 1.0), ("a", 0, 0.95), ("a", 0, 0.05)], "network string, IsExecuted int, p_executed double")
     bins = {r["bin"]: r["rows"] for r in calibration_bins(df, ["network"]).collect()}
     assert bins == {9: 2, 0: 1}
+
+
+def test_a_missing_required_column_is_named(spark, scratch):
+    from shiftcast.sources.tables import MissingColumnsError, read_history
+
+    spark.createDataFrame([(1, "npw")], "rec_id long, network string").write.parquet(f"{scratch}/h")
+    with pytest.raises(MissingColumnsError, match="Distance"):
+        read_history(spark, f"{scratch}/h")
