@@ -187,26 +187,22 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
     train_half.unpersist()
 
     cv = spark.createDataFrame(results, "network string, num_trees int, max_depth int, fold int, auc double")
-    means = {}
-    for net, trees, depth, _, auc in results:
-        means.setdefault((net, trees, depth), []).append(auc)
-    chosen = {}
-    for net in settings.networks:
-        best = None
-        for trees, depth in grid:
-            vals = [v for v in means.get((net, trees, depth), []) if v is not None]
-            score = sum(vals) / len(vals) if vals else None
-            if score is not None and (best is None or score > best[0]):
-                best = (score, trees, depth)
-        chosen[net] = best
-    models = {}
-    for net, (score, trees, depth) in chosen.items():
+    chosen = best_settings(results, grid, settings.networks)
+
+    def refit_winner(net: str):
+        _, trees, depth = chosen[net]
         if (trees, depth) == (settings.num_trees, settings.max_depth):
-            models[net] = base.models[net]
-        else:
-            members = base.membership.filter(F.col("network") == net)
-            expanded = expand_copies(members.filter(F.col("half") == TRAIN).select(KEY, "network", *settings.features, LABEL, "copies"))
-            models.update(forest.fit_per_network(expanded, settings, lambda t=trees, d=depth: forest.forest_estimator(settings, t, d), [net]))
+            return net, base.models[net]
+        rows = base.half(TRAIN).filter(F.col("network") == net)
+        expanded = expand_copies(rows.select(KEY, "network", *settings.features, LABEL, "copies"))
+
+        def make():
+            return forest.forest_estimator(settings, trees, depth)
+
+        return net, forest.fit_per_network(expanded, settings, make, [net])[net]
+
+    with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+        models = dict(pool.map(refit_winner, list(chosen)))
     test_auc = exact_auc(forest.score(base.half(TEST), models, settings), ["network"])
     table = spark.createDataFrame(
         [(net, trees, depth, k, score) for net, (score, trees, depth) in chosen.items()],
@@ -215,6 +211,24 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
     return table, models, cv
 
 
+def best_settings(results: list[tuple], grid, networks) -> dict[str, tuple[float, int, int]]:
+    """Per network, the (mean fold AUC, trees, depth) with the best mean; grid order breaks ties.
+
+    ``results`` holds (network, trees, depth, fold, auc) rows; folds lacking a class
+    (auc None) are left out of the mean.
+    """
+    chosen: dict[str, tuple[float, int, int]] = {}
+    for net in networks:
+        for trees, depth in grid:
+            aucs = [r[4] for r in results if r[0] == net and (r[1], r[2]) == (trees, depth) and r[4] is not None]
+            if not aucs:
+                continue
+            mean = sum(aucs) / len(aucs)
+            if net not in chosen or mean > chosen[net][0]:
+                chosen[net] = (mean, trees, depth)
+    return chosen
+
+
 def tuned_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forest settings chosen per network by cross-validated AUC, with the holdout AUC."""
     table, _, _ = tuned(spark, FeedPaths.in_folder(sf_dir).history)

@@ -62,3 +62,17 @@ def test_test_half_rows_never_enter_training(spark):
     rows = _rows(spark, 50, 10).withColumn("half", F.lit("test"))
     ratios = spark.createDataFrame([("npw", 2.0)], "network string, ratio_f double")
     assert with_copies(rows, ratios, DEFAULT_SETTINGS).agg(F.sum("copies")).first()[0] == 0
+
+
+def test_best_settings_prefers_the_highest_mean_and_the_first_on_ties():
+    from shiftcast.plans.scoring import best_settings
+
+    grid = ((70, 10), (40, 6))
+    results = [
+        ("npw", 70, 10, 0, 0.8), ("npw", 70, 10, 1, 0.7),
+        ("npw", 40, 6, 0, 0.9), ("npw", 40, 6, 1, None),
+        ("frozen", 70, 10, 0, 0.6), ("frozen", 40, 6, 0, 0.6),
+    ]
+    chosen = best_settings(results, grid, ("npw", "frozen"))
+    assert chosen["npw"] == (0.9, 40, 6)
+    assert chosen["frozen"] == (0.6, 70, 10)
