@@ -145,51 +145,57 @@ def run_daily(
     settings = replace(settings, networks=tuple(networks))
     trained = train_networks(spark, paths.history, settings)
 
+    # Each input is typed and checked once; the quarantine, the counts and the
+    # scoring all read that copy, which is released when the run is done.
     history = checked_history_rows(spark, paths.history, settings)
-    daily = checked_daily_rows(spark, paths.daily, settings)
-    quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
-    quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-
-    metrics = trained.holdout_metrics()
-    metrics.write.mode("overwrite").parquet(f"{output_dir}/holdout_metrics")
-
-    scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
-    scored = trained.kept_daily_scores(paths.daily, lambda: score_daily(scorable, trained.models, settings))
-    predictions_path = f"{output_dir}/predictions"
-    publish_overwrite(scored, predictions_path)
-    published = spark.read.parquet(predictions_path)
-
-    history_counts = history.groupBy("network").agg(
-        F.count_if(F.col("reason").isNull()).alias("history_valid"),
-        F.count_if(F.col("reason").isNotNull()).alias("history_rejected"),
-    )
-    published_counts = published.groupBy("network").agg(
-        F.count(F.lit(1)).alias("daily_scored"),
-        F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
-        F.count_if(F.col("prediction_gated") == 1).alias("gated_positive"),
-        F.count_if(F.col(LABEL) == 1).alias("executed"),
-    )
-    spine = spark.createDataFrame([(n,) for n in settings.networks], "network string")
-    summary = (
-        spine.join(history_counts, "network", "left")
-        .join(training_summary(trained).select("network", "train_rows", "test_rows", "rebalanced_rows"), "network", "left")
-        .join(spark.read.parquet(f"{output_dir}/holdout_metrics").select("network", "auc", "accuracy"), "network", "left")
-        .join(published_counts, "network", "left")
-        .select(
-            "network",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("history_valid", "history_rejected")],
-            "train_rows",
-            "test_rows",
-            "rebalanced_rows",
-            "auc",
-            "accuracy",
-            *[
-                F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                for c in ("daily_scored", "predicted_positive", "gated_positive", "executed")
-            ],
+    history = history.select("rec_id", "network", "network_raw", "reason", "loaded_at").persist()
+    daily = checked_daily_rows(spark, paths.daily, settings).persist()
+    try:
+        quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
+        quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+
+        trained.holdout_metrics().write.mode("overwrite").parquet(f"{output_dir}/holdout_metrics")
+
+        scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
+        scored = trained.kept_daily_scores(paths.daily, lambda: score_daily(scorable, trained.models, settings))
+        predictions_path = f"{output_dir}/predictions"
+        publish_overwrite(scored, predictions_path)
+        published = spark.read.parquet(predictions_path)
+
+        history_counts = history.groupBy("network").agg(
+            F.count_if(F.col("reason").isNull()).alias("history_valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("history_rejected"),
         )
-    )
-    summary.write.mode("overwrite").parquet(f"{output_dir}/run_summary")
+        published_counts = published.groupBy("network").agg(
+            F.count(F.lit(1)).alias("daily_scored"),
+            F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
+            F.count_if(F.col("prediction_gated") == 1).alias("gated_positive"),
+            F.count_if(F.col(LABEL) == 1).alias("executed"),
+        )
+        spine = spark.createDataFrame([(n,) for n in settings.networks], "network string")
+        summary = (
+            spine.join(history_counts, "network", "left")
+            .join(training_summary(trained).select("network", "train_rows", "test_rows", "rebalanced_rows"), "network", "left")
+            .join(spark.read.parquet(f"{output_dir}/holdout_metrics").select("network", "auc", "accuracy"), "network", "left")
+            .join(published_counts, "network", "left")
+            .select(
+                "network",
+                *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("history_valid", "history_rejected")],
+                "train_rows",
+                "test_rows",
+                "rebalanced_rows",
+                "auc",
+                "accuracy",
+                *[
+                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                    for c in ("daily_scored", "predicted_positive", "gated_positive", "executed")
+                ],
+            )
+        )
+        summary.write.mode("overwrite").parquet(f"{output_dir}/run_summary")
+    finally:
+        history.unpersist()
+        daily.unpersist()
     return spark.read.parquet(f"{output_dir}/run_summary")
 
 
