@@ -119,16 +119,20 @@ def fit_networks(
 ) -> TrainedNetworks:
     """Split, rebalance and fit one model per network on already-validated rows.
 
-    The split rows are hashed into at least the session's parallelism by rec_id
-    (so a table stored as a few large files is still scored and fitted by many
-    tasks, and copies of a repeated load stay together) and kept: the class count
-    that checks every network and the membership both read that one copy.
+    The split rows are kept: the class count that checks every network and the
+    membership both read that one copy. When the input arrives in fewer
+    partitions than the session's parallelism (a table stored as a few large
+    files), the rows are first hashed by rec_id into that many partitions so
+    scoring and fitting use every core; a large table keeps its own partitioning
+    and is not shuffled here.
     """
     keep = [c for c in MEMBERSHIP_COLUMNS if c in valid.columns or c == "half"]
     split = with_half(valid, settings).select(*[c for c in keep if c != "copies"])
     spark = valid.sparkSession
-    spread = max(split.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    split = split.repartition(spread, KEY).persist()
+    parallelism = spark.sparkContext.defaultParallelism
+    if split.rdd.getNumPartitions() < parallelism:
+        split = split.repartition(parallelism, KEY)
+    split = split.persist()
     ratio_rows = [r for r in class_ratios(split, settings).collect() if r["network"] in settings.networks]
     check_classes(ratio_rows, settings.networks)
     ratios = spark.createDataFrame([tuple(r[c] for c in RATIO_SCHEMA.names) for r in ratio_rows], RATIO_SCHEMA)
