@@ -8,16 +8,11 @@ network, unioned into one frame, with no Python on the row path.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.config import KEY, LABEL, ModelSettings
 from shiftcast.functions.columns import gated, positive_prediction
+from shiftcast.sources.sinks import filesystem
 
 FEATURES_VEC = "_features"
 
@@ -136,11 +132,14 @@ def max_tree_depth(model) -> int:
 
 
 def save_models(spark: SparkSession, models: Mapping[str, object], features: Sequence[str], path: str) -> None:
-    """Save each network's model under ``path/<network>`` with its feature list."""
+    """Save each network's model under ``path/<network>`` as a pipeline with its feature list.
+
+    The saved pipeline is the vector assembler over ``features`` followed by the
+    fitted model, so a later run needs nothing but the folder to score.
+    """
     for net, model in models.items():
-        model.write().overwrite().save(f"{path}/{net}/model")
-        meta = json.dumps({"network": net, "features": list(features), "kind": type(model).__name__})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/{net}/meta")
+        assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC, handleInvalid="error")
+        PipelineModel(stages=[assembler, model]).write().overwrite().save(f"{path}/{net}")
 
 
 class MissingModelError(FileNotFoundError):
@@ -148,21 +147,24 @@ class MissingModelError(FileNotFoundError):
 
 
 def load_models(spark: SparkSession, path: str, networks: Sequence[str]) -> tuple[dict[str, object], list[str]]:
-    """Load the saved model of each network; fail naming any network without one."""
+    """Load each network's saved pipeline; fail naming every network without one.
+
+    Returns the fitted models and the feature list their pipelines assemble.
+    """
     models: dict[str, object] = {}
     features: list[str] | None = None
     missing = []
     for net in networks:
-        try:
-            meta = json.loads(spark.read.text(f"{path}/{net}/meta").first()[0])
-        except Exception:
+        fs, folder = filesystem(spark, f"{path}/{net}")
+        if not fs.exists(folder):
             missing.append(net)
             continue
-        loader = GBTClassificationModel if meta["kind"].startswith("GBT") else RandomForestClassificationModel
-        models[net] = loader.load(f"{path}/{net}/model")
-        if features is not None and features != meta["features"]:
-            raise ValueError(f"saved models disagree on features: {features} vs {meta['features']}")
-        features = meta["features"]
+        assembler, model = PipelineModel.load(f"{path}/{net}").stages
+        names = list(assembler.getInputCols())
+        if features is not None and features != names:
+            raise ValueError(f"saved models disagree on features: {features} vs {names}")
+        features = names
+        models[net] = model
     if missing:
         raise MissingModelError("no saved model for network(s): " + ", ".join(missing))
     return models, list(features or [])
