@@ -17,7 +17,7 @@ from shiftcast.functions.columns import label_value, normalized_network
 from shiftcast.operators.dedup import first_arrival
 from shiftcast.operators.validation import checked_daily, checked_history, quarantined, usable
 from shiftcast.session import table_path
-from shiftcast.sources.tables import read_archive, read_daily, read_history
+from shiftcast.sources.tables import read_daily, read_history
 
 
 @dataclass(frozen=True)
@@ -219,13 +219,6 @@ def write_ingest(
     return out
 
 
-def read_ingested_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
-
-
-def archive_for(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_archive(spark, FeedPaths.in_folder(sf_dir).archive)
-
 
 # DuckDB statements that state what the ingest queries return, over views named
 # move_history, move_daily and prediction_archive. The common table expressions

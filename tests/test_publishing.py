@@ -102,3 +102,20 @@ def test_membership_table_round_trip(spark, small, scratch):
     stored = spark.read.parquet(f"{scratch}/members").select("rec_id", "network", "IsExecuted", "half", "copies")
     fresh = training_membership(spark, small)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_scored_history_and_merged_tables_round_trip(spark, small, scratch):
+    from shiftcast.plans.archive import merge_with_history, write_merged
+    from shiftcast.plans.scoring import history_backscoring, write_backscored
+
+    scored = history_backscoring(spark, small)
+    write_backscored(scored, f"{scratch}/scored")
+    back = spark.read.parquet(f"{scratch}/scored")
+    assert back.count() == scored.count()
+    assert {r[0] for r in back.select("network").distinct().collect()} <= {"npw", "frozen", "ambient", "chilled"}
+    merged = merge_with_history(spark, small)
+    write_merged(merged, f"{scratch}/merged")
+    stored = spark.read.parquet(f"{scratch}/merged")
+    assert {(r[0], r[1]) for r in stored.groupBy("origin").count().collect()} == {
+        (r[0], r[1]) for r in merged.groupBy("origin").count().collect()
+    }
