@@ -52,7 +52,7 @@ def test_material_key_drops_leading_zeros(spark):
     assert {r[0] for r in df.select(material_key("s")).collect()} == {"12345678"}
 
 
-# A valid history row, then variants that each change one field.
+# A made-up valid history row, then deliberately dirty variants that each change one field.
 BASE = ("r", "npw", "2024-02-28", "2024-03-01", 4.0, 2.5, 10, 100.0, "1")
 COLS = "rec_id long, network string, Report_Run_Date string, DispatchDate string, QtyMovedInPUM double, MovedValue double, DaystoSalvage int, Distance double, IsExecuted string, loaded_at timestamp"
 
@@ -122,7 +122,7 @@ def test_value_and_lead_time(spark):
     assert row[0] == 7.0 and row[1] == 4
 
 
-# Ten scored rows whose metrics are known by hand.
+# Ten made-up scored rows whose metrics are known by hand.
 SCORED = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.6), (0, 0.6), (0, 0.55), (1, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 
 
