@@ -57,9 +57,16 @@ class TrainedNetworks:
     _daily: dict = field(default_factory=dict)
 
     def kept_daily_scores(self, daily_path: str, score) -> DataFrame:
-        """Scores of a daily table, computed once per table by ``score`` and kept."""
+        """Scores of a daily table, computed once per table by ``score`` and kept.
+
+        The scores are a union of one transform per network, so they arrive in
+        (networks x shuffle partitions) pieces, and adaptive execution does not
+        coalesce a plan that is being cached. The kept copy is merged into at most
+        four partitions per core without a shuffle (``coalesce`` never adds any).
+        """
         if daily_path not in self._daily:
-            self._daily[daily_path] = score().persist()
+            cap = 4 * self.membership.sparkSession.sparkContext.defaultParallelism
+            self._daily[daily_path] = score().coalesce(cap).persist()
         return self._daily[daily_path]
 
     def ratio_table(self) -> DataFrame:
