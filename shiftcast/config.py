@@ -38,9 +38,10 @@ class ModelSettings:
     gate: float = 0.8
     # Partitions a network's training rows are hashed into before fitting. The
     # forest's bootstrap depends on partitioning, so the count is fixed by the data:
-    # one partition per ``rows_per_train_partition`` rows, and at least half the
-    # session's default parallelism. ``train_partitions`` overrides the rule.
+    # one partition per ``rows_per_train_partition`` rows, and never fewer than
+    # ``least_train_partitions``. ``train_partitions`` overrides the rule.
     train_partitions: int | None = None
+    least_train_partitions: int = 4
     rows_per_train_partition: int = 500_000
     # Memory MLlib may use per pass to collect split statistics; more memory means
     # more tree nodes per pass over the data and fewer passes.

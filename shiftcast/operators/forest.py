@@ -26,9 +26,12 @@ FEATURES_VEC = "_features"
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pack the feature columns into one vector; rows must already be validated."""
+    """Pack the feature columns into one vector; rows must already be validated.
+
+    The columns themselves keep their types.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC, handleInvalid="error")
-    return assembler.transform(df.withColumns({c: F.col(c).cast("double") for c in features}))
+    return assembler.transform(df)
 
 
 def training_frame(rows: DataFrame, settings: ModelSettings, partitions: int) -> DataFrame:
@@ -53,14 +56,9 @@ def forest_estimator(settings: ModelSettings, num_trees: int | None = None, max_
     )
 
 
-def train_partitions(spark: SparkSession, settings: ModelSettings, rows: int | None = None) -> int:
-    """Partitions for a network's training rows: fixed by the row count, not the run."""
-    if settings.train_partitions:
-        return settings.train_partitions
-    floor = max(1, spark.sparkContext.defaultParallelism // 2)
-    if rows is None:
-        return floor
-    return max(floor, -(-int(rows) // settings.rows_per_train_partition))
+def train_partitions(settings: ModelSettings, rows: int) -> int:
+    """Partitions for a network's training rows: fixed by the row count, whatever the cluster."""
+    return settings.train_partitions or max(settings.least_train_partitions, -(-rows // settings.rows_per_train_partition))
 
 
 def fit_per_network(
@@ -76,14 +74,13 @@ def fit_per_network(
     each fit filters it. Networks are fitted concurrently. ``rows_per_network``
     (expected training rows) sizes each network's partitioning.
     """
-    spark = expanded.sparkSession
     nets = list(networks or settings.networks)
     make = make_estimator or (lambda: forest_estimator(settings))
     sizes = rows_per_network or {}
 
     def fit(net: str):
         rows = expanded.filter(F.col("network") == net)
-        frame = training_frame(rows, settings, train_partitions(spark, settings, sizes.get(net)))
+        frame = training_frame(rows, settings, train_partitions(settings, sizes.get(net, 0)))
         return net, make().fit(frame)
 
     with ThreadPoolExecutor(max_workers=max(1, len(nets))) as pool:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,17 @@ from pyspark.sql import functions as F
 from shiftcast.config import DEFAULT_SETTINGS, LABEL, ModelSettings
 from shiftcast.operators.validation import quarantined, usable
 from shiftcast.plans.archive import current_for
-from shiftcast.plans.ingest import DAILY_COLUMNS, FeedPaths, checked_daily_rows, checked_history_rows
+from shiftcast.plans.ingest import DAILY_COLUMNS, FeedPaths, checked_daily_rows, checked_history_rows, scorable_daily
 from shiftcast.plans.scoring import score_daily, scored_daily_for
 from shiftcast.plans.training import train_networks, training_summary
-from shiftcast.session import scratch_path
+from shiftcast.session import scratch_path, shared_dir
 from shiftcast.sources.sinks import (
     append,
-    publish_overwrite,
     read_versioned,
     replace_partitions,
     write_version,
 )
-from shiftcast.sources.tables import read_archive
+from shiftcast.sources.tables import NetworkTables, read_archive
 
 PUBLISHED_COLUMNS = ("rec_id", "network", "run_date", "p_executed", "prediction", "prediction_gated")
 
@@ -95,12 +96,18 @@ RERUN_NETWORKS = ("frozen",)
 
 def rerun_selected_networks(spark: SparkSession, sf_dir: str, networks=RERUN_NETWORKS) -> DataFrame:
     """Republish chosen networks into a table of the current predictions; others untouched."""
-    table = scratch_path(spark, "published")
-    publish_overwrite(current_for(spark, sf_dir).select(*PUBLISHED_COLUMNS), table)
+    table = write_version(current_for(spark, sf_dir).select(*PUBLISHED_COLUMNS), scratch_path(spark, "published"))
     rerun_networks(spark, table, scored_daily_for(spark, sf_dir), list(networks))
     return read_published(spark, table)
 
 
+def unpublished(spark: SparkSession, table: str, rows: DataFrame, day: str) -> DataFrame:
+    """The rows whose network and report day (column ``day``) the table has never published."""
+    published = spark.read.parquet(table).select(F.col("network").alias("_network"), F.col("run_date").alias("_day")).distinct()
+    same = (F.col("network") == F.col("_network")) & F.col(day).eqNullSafe(F.col("_day"))
+    return rows.join(published, same, "left_anti")
+
+
 def resume_publication(spark: SparkSession, table: str, scored: DataFrame) -> DataFrame:
     """Append scored rows of (network, report day) pairs the table has never published.
 
@@ -108,23 +115,18 @@ def resume_publication(spark: SparkSession, table: str, scored: DataFrame) -> Da
     materialised in the checkpoint folder first, so what is returned is exactly
     what was appended, and running again appends nothing.
     """
-    published = spark.read.parquet(table).select("network", "run_date").distinct()
-    rows = as_published(scored)
-    missing = rows.join(
-        published,
-        (rows["network"] == published["network"]) & rows["run_date"].eqNullSafe(published["run_date"]),
-        "left_anti",
-    ).checkpoint(eager=True)
+    missing = unpublished(spark, table, as_published(scored), "run_date").checkpoint(eager=True)
     append(missing.select(*PUBLISHED_COLUMNS), table)
     return missing
 
 
 def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Restart a stopped publication: append only the network-days never published."""
-    table = scratch_path(spark, "published")
-    archive = read_archive(spark, FeedPaths.in_folder(sf_dir).archive)
-    publish_overwrite(archive.select(*PUBLISHED_COLUMNS), table)
-    return resume_publication(spark, table, scored_daily_for(spark, sf_dir))
+    """Restart a stopped publication: score and append only the network-days never published."""
+    paths = FeedPaths.in_folder(sf_dir)
+    table = write_version(read_archive(spark, paths.archive).select(*PUBLISHED_COLUMNS), scratch_path(spark, "published"))
+    trained = train_networks(spark, paths.history)
+    missing = unpublished(spark, table, scorable_daily(spark, paths.daily), "Report_Run_Date").checkpoint()
+    return resume_publication(spark, table, score_daily(missing, trained.models, trained.settings))
 
 
 def run_daily(
@@ -139,8 +141,9 @@ def run_daily(
     Ingests both inputs, fits a forest per network (failing before anything is
     written if a network cannot be trained), evaluates the holdout, scores today's
     recommendations and publishes every network in one write. Writes the
-    quarantine, metrics, predictions and run summary under ``output_dir`` and
-    returns the summary, one row per network.
+    quarantine, metrics, predictions and run summary as versioned tables under
+    ``output_dir``, whose earlier versions stay current until the new ones are
+    complete, and returns the summary, one row per network.
     """
     settings = replace(settings, networks=tuple(networks))
     trained = train_networks(spark, paths.history, settings)
@@ -152,15 +155,12 @@ def run_daily(
     daily = checked_daily_rows(spark, paths.daily, settings).persist()
     try:
         quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
-        quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-
-        trained.holdout_metrics().write.mode("overwrite").parquet(f"{output_dir}/holdout_metrics")
+        write_version(quarantine, f"{output_dir}/quarantine", partition_by=None)
+        metrics = write_version(trained.holdout_metrics(), f"{output_dir}/holdout_metrics", partition_by=None)
 
         scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
         scored = trained.kept_daily_scores(paths.daily, lambda: score_daily(scorable, trained.models, settings))
-        predictions_path = f"{output_dir}/predictions"
-        publish_overwrite(scored, predictions_path)
-        published = spark.read.parquet(predictions_path)
+        published = spark.read.parquet(write_version(scored, f"{output_dir}/predictions"))
 
         history_counts = history.groupBy("network").agg(
             F.count_if(F.col("reason").isNull()).alias("history_valid"),
@@ -176,7 +176,7 @@ def run_daily(
         summary = (
             spine.join(history_counts, "network", "left")
             .join(training_summary(trained).select("network", "train_rows", "test_rows", "rebalanced_rows"), "network", "left")
-            .join(spark.read.parquet(f"{output_dir}/holdout_metrics").select("network", "auc", "accuracy"), "network", "left")
+            .join(spark.read.parquet(metrics).select("network", "auc", "accuracy"), "network", "left")
             .join(published_counts, "network", "left")
             .select(
                 "network",
@@ -192,11 +192,36 @@ def run_daily(
                 ],
             )
         )
-        summary.write.mode("overwrite").parquet(f"{output_dir}/run_summary")
+        return spark.read.parquet(write_version(summary, f"{output_dir}/run_summary", partition_by=None))
     finally:
         history.unpersist()
         daily.unpersist()
-    return spark.read.parquet(f"{output_dir}/run_summary")
+
+
+def run_networks(
+    spark: SparkSession, networks: dict[str, tuple[str, str]], output_dir: str, fmt: str = "parquet", settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The daily run for networks that each keep a history and a daily table of their own.
+
+    ``networks`` maps each name to the paths of its two tables, stored as ``fmt``. All networks
+    are trained before anything is written; one that cannot be trained fails the run by name.
+    Each then gets a new version of its table ``<network>_prediction``. Returns all predictions.
+    """
+    shared_dir(spark)
+    own = {net: replace(settings, networks=(net,)) for net in networks}
+
+    def train(net: str):
+        return train_networks(spark, NetworkTables(((net, networks[net][0]),), fmt), own[net])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        trained = dict(zip(networks, pool.map(train, networks), strict=True))
+    written = []
+    for net, (_, daily) in networks.items():
+        rows = scorable_daily(spark, NetworkTables(((net, daily),), fmt), own[net]).checkpoint()
+        scored = score_daily(rows, trained[net].models, own[net])
+        written.append(write_version(scored, f"{output_dir}/{net}_prediction", partition_by=None, fmt=fmt))
+        trained[net].release()
+    return reduce(DataFrame.unionByName, (spark.read.format(fmt).load(path) for path in written))
 
 
 def full_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.config import DEFAULT_SETTINGS, KEY, LABEL, ModelSettings
+from shiftcast.config import DEFAULT_SETTINGS, FEATURES, KEY, LABEL, ModelSettings
 from shiftcast.functions.columns import unit_hash
 from shiftcast.operators import forest
 from shiftcast.operators.metrics import (
@@ -31,7 +31,7 @@ from shiftcast.plans.training import (
     membership,
     train_networks,
 )
-from shiftcast.session import scratch_path
+from shiftcast.session import scratch_path, shared_dir
 
 SCORE_COLUMNS = ("prediction", "p_executed", "prediction_gated")
 PREDICTION_COLUMNS = ("rec_id", "network", *DAILY_OUTPUT_COLUMNS, *SCORE_COLUMNS)
@@ -46,9 +46,13 @@ def scored_daily_for(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Today's scored recommendations, scored once per session and kept for every report."""
     paths = FeedPaths.in_folder(sf_dir)
     trained = train_networks(spark, paths.history)
-    return trained.kept_daily_scores(
-        paths.daily, lambda: score_daily(scorable_daily(spark, paths.daily), trained.models, trained.settings)
-    )
+    shared_dir(spark)
+
+    def score() -> DataFrame:
+        # Stored first, so that re-deliveries are collapsed once and not for each network.
+        return score_daily(scorable_daily(spark, paths.daily).checkpoint(), trained.models, trained.settings)
+
+    return trained.kept_daily_scores(paths.daily, score)
 
 
 def daily_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,6 +152,8 @@ def gbt_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Candidate (trees, depth) settings for cross-validation; the first is the default recipe.
 FOREST_GRID = ((70, 10), (40, 6), (70, 8))
 CV_FOLDS = 3
+# Settings tried at the same time; each fits all networks.
+FITS_AT_ONCE = 2
 FOLD_SALT = "fold:42:"
 
 
@@ -179,8 +185,7 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
         return [(r["network"], trees, depth, i, r["auc"]) for r in auc]
 
     tasks = [(i, t, d, m, h) for (i, m, h) in folds for (t, d) in grid]
-    # Every (fold, setting) fit is submitted at once; Spark interleaves their jobs.
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         results = [row for part in pool.map(run, tasks) for row in part]
     for _, m, _ in folds:
         m.unpersist()
@@ -230,8 +235,13 @@ def best_settings(results: list[tuple], grid, networks) -> dict[str, tuple[float
 
 
 def tuned_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forest settings chosen per network by cross-validated AUC, with the holdout AUC."""
-    table, _, _ = tuned(spark, FeedPaths.in_folder(sf_dir).history)
+    """Forest settings chosen per network by cross-validated AUC, with the holdout AUC.
+
+    The chosen models are saved in the session's shared folder, for scoring with
+    :func:`score_from_saved`.
+    """
+    table, models, _ = tuned(spark, FeedPaths.in_folder(sf_dir).history)
+    forest.save_models(spark, models, FEATURES, scratch_path(spark, "tuned-models"))
     return table.select("network", "num_trees", "max_depth", "folds", "cv_auc", "test_auc")
 
 

@@ -29,6 +29,7 @@ from shiftcast.operators.sampling import (
     with_half,
 )
 from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, valid_history
+from shiftcast.sources.tables import input_state
 
 MEMBERSHIP_COLUMNS = (KEY, "network", "Report_Run_Date", *FEATURES, LEAD_TIME, LABEL, "half", "copies")
 
@@ -54,20 +55,24 @@ class TrainedNetworks:
     models: dict = field(default_factory=dict)
     _scores: DataFrame | None = None
     _metrics: DataFrame | None = None
+    _counts: DataFrame | None = None
     _daily: dict = field(default_factory=dict)
 
     def kept_daily_scores(self, daily_path: str, score) -> DataFrame:
-        """Scores of a daily table, computed once per table by ``score`` and kept.
-
-        The scores are a union of one transform per network, so they arrive in
-        (networks x shuffle partitions) pieces, and adaptive execution does not
-        coalesce a plan that is being cached. The kept copy is merged into at most
-        four partitions per core without a shuffle (``coalesce`` never adds any).
-        """
-        if daily_path not in self._daily:
-            cap = 4 * self.membership.sparkSession.sparkContext.defaultParallelism
-            self._daily[daily_path] = score().coalesce(cap).persist()
-        return self._daily[daily_path]
+        """Scores of a daily table as its files are now, computed by ``score`` and kept until they change."""
+        state = input_state(self.membership.sparkSession, daily_path)
+        kept = self._daily.get(daily_path)
+        if kept is None or kept[0] != state:
+            if kept is not None:
+                kept[1].unpersist()
+            kept = self._daily[daily_path] = state, score().persist()
+        return kept[1]
+
+    def release(self) -> None:
+        """Free every kept table."""
+        for frame in (self._scores, self._counts, self.membership, *(scores for _, scores in self._daily.values())):
+            if frame is not None:
+                frame.unpersist()
 
     def ratio_table(self) -> DataFrame:
         spark = self.membership.sparkSession
@@ -92,12 +97,12 @@ class TrainedNetworks:
     def holdout_metrics(self) -> DataFrame:
         """Holdout metrics per network, derived from a kept table of label counts per score."""
         if self._metrics is None:
-            counts = score_counts(self.holdout_scores(), ["network"]).persist()
-            self._metrics = _holdout_columns(metrics_from_counts(counts, ["network"], count_as="test_rows"))
+            self._counts = score_counts(self.holdout_scores(), ["network"]).persist()
+            self._metrics = _holdout_columns(metrics_from_counts(self._counts, ["network"], count_as="test_rows"))
         return self._metrics
 
 
-_cache: dict[tuple, TrainedNetworks] = {}
+_cache: dict[tuple, tuple[tuple, TrainedNetworks]] = {}
 _lock = threading.Lock()
 
 
@@ -127,19 +132,12 @@ def fit_networks(
     """Split, rebalance and fit one model per network on already-validated rows.
 
     The split rows are kept: the class count that checks every network and the
-    membership both read that one copy. When the input arrives in fewer
-    partitions than the session's parallelism (a table stored as a few large
-    files), the rows are first hashed by rec_id into that many partitions so
-    scoring and fitting use every core; a large table keeps its own partitioning
-    and is not shuffled here.
+    membership both read that one copy. The rows are hashed by rec_id first, so
+    that a table stored as a few large files is scored and fitted by every core.
     """
     keep = [c for c in MEMBERSHIP_COLUMNS if c in valid.columns or c == "half"]
-    split = with_half(valid, settings).select(*[c for c in keep if c != "copies"])
+    split = with_half(valid, settings).select(*[c for c in keep if c != "copies"]).repartition(KEY).persist()
     spark = valid.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if split.rdd.getNumPartitions() < parallelism:
-        split = split.repartition(parallelism, KEY)
-    split = split.persist()
     ratio_rows = [r for r in class_ratios(split, settings).collect() if r["network"] in settings.networks]
     check_classes(ratio_rows, settings.networks)
     ratios = spark.createDataFrame([tuple(r[c] for c in RATIO_SCHEMA.names) for r in ratio_rows], RATIO_SCHEMA)
@@ -165,18 +163,24 @@ def train_networks(
     settings: ModelSettings = DEFAULT_SETTINGS,
     day_range: tuple[str, str] | None = None,
 ) -> TrainedNetworks:
-    """Forests for every modelled network, fitted once per session and input.
+    """Forests for every modelled network, fitted once per session and state of the input files.
+
+    When the files have changed since the last fit, the old forests and their kept
+    tables are released and new ones are fitted.
 
     Rows must be valid as for ingest; when the feature list includes lead time,
     rows without one are left out of this model only. ``day_range`` keeps report
     days in an inclusive range (rows without a report day are left out).
     """
     key = (spark.sparkContext.applicationId, history_path, settings, day_range)
+    state = input_state(spark, history_path)
     with _lock:
-        hit = _cache.get(key)
-    if hit is not None:
+        fitted_on, hit = _cache.get(key, (None, None))
+    if hit is not None and fitted_on == state:
         return hit
-    valid = valid_history(spark, history_path, DEFAULT_SETTINGS)
+    if hit is not None:
+        hit.release()
+    valid = valid_history(spark, history_path, settings.with_features(*FEATURES))
     for name in settings.features:
         if name not in FEATURES:
             valid = valid.filter(F.col(name).isNotNull())
@@ -185,7 +189,7 @@ def train_networks(
         valid = valid.filter(F.col("Report_Run_Date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     trained = fit_networks(valid, settings)
     with _lock:
-        _cache[key] = trained
+        _cache[key] = state, trained
     return trained
 
 

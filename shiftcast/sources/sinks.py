@@ -15,17 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish_overwrite(df: DataFrame, path: str, partition_by: str = "network", fmt: str = "parquet") -> None:
-    """Replace the whole table in one write, partitioned by ``partition_by``."""
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(partition_by)
-        .save(path)
-    )
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: str = "network", fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; other partitions' files stay as they are."""
     (

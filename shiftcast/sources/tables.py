@@ -7,6 +7,9 @@ with another type fails loudly instead of being guessed at.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -81,11 +84,34 @@ HISTORY_REQUIRED = (
 )
 
 # A daily snapshot must carry every column of the published prediction table.
-DAILY_REQUIRED = tuple(f.name for f in RECOMMENDATION_SCHEMA.fields)
+# Outcomes may not be known yet.
+DAILY_REQUIRED = tuple(f.name for f in RECOMMENDATION_SCHEMA.fields if f.name != "IsExecuted")
 
 ARCHIVE_REQUIRED = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 
 
+@dataclass(frozen=True)
+class NetworkTables:
+    """One table for each network, for use wherever a table's path is expected.
+
+    ``paths`` has pairs of a network and its table's path; the tables need no network column.
+    """
+
+    paths: tuple[tuple[str, str], ...]
+    fmt: str = "parquet"
+
+
+def input_state(spark: SparkSession, source: str | NetworkTables) -> tuple:
+    """Number, bytes, latest change and a hash of names, sizes and times of a table's files.
+
+    Spark lists the files; their contents are not read.
+    """
+    paths = [source] if isinstance(source, str) else [path for _, path in source.paths]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    listed = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.bit_xor(listed)).first())
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
 
@@ -99,7 +125,7 @@ def require_columns(stored: StructType, required: tuple[str, ...], table: str) -
 
 def read_declared(
     spark: SparkSession,
-    path: str,
+    path: str | NetworkTables,
     schema: StructType,
     required: tuple[str, ...],
     table: str,
@@ -110,6 +136,13 @@ def read_declared(
     Columns of the declared schema that the table does not store and that are not
     required come back as nulls.
     """
+    if isinstance(path, NetworkTables):
+        own = tuple(c for c in required if c != "network")
+        parts = [
+            read_declared(spark, one, schema, own, f"{table} of {network}", path.fmt).withColumn("network", F.lit(network))
+            for network, one in path.paths
+        ]
+        return reduce(DataFrame.unionByName, parts)
     stored = spark.read.format(fmt).load(path).schema
     require_columns(stored, required, table)
     keep = [f for f in schema.fields if f.name.lower() in {s.name.lower() for s in stored.fields}]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from shiftcast.config import DEFAULT_SETTINGS, FEATURES
 from shiftcast.operators import forest
 from shiftcast.plans import publishing, scoring, training
-from shiftcast.plans.ingest import FeedPaths, daily_ingest, history_ingest
+from shiftcast.plans.ingest import FeedPaths, daily_ingest, history_ingest, valid_history
+from shiftcast.sources.sinks import read_versioned
 
 
 def _laws(df):
@@ -95,7 +98,7 @@ def test_lead_time_forest_uses_rows_with_a_lead_time(spark, small):
 
 def test_full_run_counts_agree_with_the_published_table(spark, small, scratch):
     summary = publishing.run_daily(spark, FeedPaths.in_folder(small), scratch)
-    published = spark.read.parquet(f"{scratch}/predictions")
+    published = read_versioned(spark, f"{scratch}/predictions")
     per_net = {r[0]: r[1] for r in published.groupBy("network").count().collect()}
     for r in summary.collect():
         assert r["gated_positive"] <= r["predicted_positive"] <= r["daily_scored"]
@@ -103,11 +106,61 @@ def test_full_run_counts_agree_with_the_published_table(spark, small, scratch):
 
 
 def test_an_untrainable_network_fails_before_any_write(spark, small, scratch):
-    from dataclasses import replace
-
     odd = replace(DEFAULT_SETTINGS, networks=("npw", "dairy"))
     with pytest.raises(ValueError, match="dairy"):
         publishing.run_daily(spark, FeedPaths.in_folder(small), scratch, networks=odd.networks)
     import os
 
     assert not os.path.exists(f"{scratch}/predictions")
+
+
+def _feed(spark, small, folder, keep, rename=None):
+    """A folder with the rows of both tables that pass ``keep``, their network renamed if asked."""
+    for name in ("move_history", "move_daily"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet").filter(keep)
+        if rename:
+            rows = rows.withColumn("network", F.lit(rename))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_second_run_uses_the_files_as_they_are_now(spark, small, scratch):
+    few = replace(DEFAULT_SETTINGS, num_trees=3, max_depth=3)
+    paths = FeedPaths.in_folder(f"{scratch}/feed")
+    for keep in ("rec_id % 2 = 0", "rec_id % 2 = 1"):
+        _feed(spark, small, f"{scratch}/feed", keep)
+        summary = publishing.run_daily(spark, paths, f"{scratch}/out", ("ambient",), few).first()
+        published = read_versioned(spark, f"{scratch}/out/predictions")
+        expected = daily_ingest(spark, f"{scratch}/feed").filter("network = 'ambient'")
+        assert {r[0] for r in published.select("rec_id").collect()} == {r[0] for r in expected.select("rec_id").collect()}
+        valid = history_ingest(spark, f"{scratch}/feed").filter("network = 'ambient'").count()
+        assert summary["train_rows"] + summary["test_rows"] == summary["history_valid"] == valid
+
+
+def test_a_new_network_is_trained_and_published(spark, small, scratch):
+    few = replace(DEFAULT_SETTINGS, num_trees=3, max_depth=3)
+    _feed(spark, small, f"{scratch}/feed", "lower(trim(network)) = 'ambient'", "petcare")
+    summary = publishing.run_daily(spark, FeedPaths.in_folder(f"{scratch}/feed"), f"{scratch}/out", ("petcare",), few).collect()
+    assert [r["network"] for r in summary] == ["petcare"] and summary[0]["daily_scored"] > 0
+
+
+def test_forests_do_not_depend_on_the_cluster(spark, small):
+    few = replace(DEFAULT_SETTINGS, num_trees=5)
+    valid = valid_history(spark, FeedPaths.in_folder(small).history)
+    scores = []
+    for partitions in (2, 7):
+        trained = training.fit_networks(valid.repartition(partitions), few)
+        scores.append({r["rec_id"]: r["p_executed"] for r in trained.holdout_scores().collect()})
+        trained.release()
+    assert scores[0] == scores[1]
+
+
+def test_scoring_keeps_column_types(spark, small):
+    types = dict(scoring.daily_scoring(spark, small).dtypes)
+    assert (types["DaystoSalvage"], types["Distance"], types["IsExecuted"]) == ("int", "double", "int")
+
+
+def test_windowed_training_uses_only_its_report_days(spark, small):
+    days = history_ingest(spark, small).filter("Report_Run_Date between '2024-03-01' and '2024-12-31'")
+    inside = {r[0]: r[1] for r in days.groupBy("network").count().collect()}
+    for r in training.windowed_training(spark, small, "2024-03-01", "2024-12-31").collect():
+        assert r["train_rows"] + r["test_rows"] == inside[r["network"]]

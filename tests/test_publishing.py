@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftcast.plans import publishing
-from shiftcast.sources.sinks import publish_overwrite, read_versioned, write_version
+from shiftcast.sources.sinks import read_versioned, write_version
 
 COLS = "rec_id long, network string, run_date date, p_executed double, prediction double, prediction_gated int"
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
@@ -56,8 +57,7 @@ def _files(path):
 
 
 def test_rerun_replaces_only_the_chosen_partitions(spark, scratch):
-    table = f"{scratch}/published"
-    publish_overwrite(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0), (2, "frozen", D1, 0.9, 1.0, 1)]), table)
+    table = write_version(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0), (2, "frozen", D1, 0.9, 1.0, 1)]), f"{scratch}/published")
     npw_before = {k: v for k, v in _files(table).items() if "network=npw" in k}
     scored = spark.createDataFrame(
         [(3, "frozen", D2, 0.7, 1.0, 0), (4, "npw", D2, 0.1, 0.0, 0)],
@@ -70,8 +70,7 @@ def test_rerun_replaces_only_the_chosen_partitions(spark, scratch):
 
 
 def test_resume_appends_only_unpublished_days_and_only_once(spark, scratch):
-    table = f"{scratch}/published"
-    publish_overwrite(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0)]), table)
+    table = write_version(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0)]), f"{scratch}/published")
     scored = spark.createDataFrame(
         [(1, "npw", D1, 0.3, 0.0, 0), (2, "npw", D2, 0.6, 1.0, 0), (3, "frozen", D1, 0.9, 1.0, 1), (5, "npw", None, 0.1, 0.0, 0)],
         "rec_id long, network string, Report_Run_Date date, p_executed double, prediction double, prediction_gated int",
@@ -119,3 +118,11 @@ def test_scored_history_and_merged_tables_round_trip(spark, small, scratch):
     assert {(r[0], r[1]) for r in stored.groupBy("origin").count().collect()} == {
         (r[0], r[1]) for r in merged.groupBy("origin").count().collect()
     }
+
+
+def test_a_failed_write_keeps_the_published_predictions(spark, scratch):
+    root = f"{scratch}/predictions"
+    write_version(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0)]), root)
+    with pytest.raises(Exception, match="stop"):
+        write_version(_frame(spark, [(2, "npw", D1, 0.3, 0.0, 0)]).withColumn("p_executed", F.raise_error("stop").cast("double")), root)
+    assert [r["rec_id"] for r in read_versioned(spark, root).collect()] == [1]
