@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftcast.session import table_path
+from shiftcast.session import shared_dir, table_path
 
 UNKNOWN = "und"
 SLOT_BITS, HASHES = 20, 3
@@ -77,27 +77,32 @@ def count_ngrams(batches):
 
 
 def learn_languages(
-    documents: DataFrame, per_language: int = 2000, max_ngrams: int = 200_000, share: float = 0.3
+    documents: DataFrame, per_language: int = 1000, max_ngrams: int = 200_000, share: float = 0.3
 ) -> LanguageModel:
     """Learn filters from labelled documents (``doc_id``, ``text``, ``lang``).
 
-    Reads at most ``per_language`` documents of each language, chosen by a hash of doc_id. An
+    Reads about ``per_language`` documents of each language, or all if there are fewer, chosen by a
+    hash of doc_id. An
     n-gram enters a language's filter if it is at least ``share`` times as frequent there as in
     the language where it is most frequent. The ``max_ngrams`` most frequent n-grams are kept.
     Rows with a null text or language are passed over; at most 64 languages fit a slot.
     """
-    labelled = documents.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("k", F.row_number().over(drawn)).filter(F.col("k") <= per_language)
-    sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    shared_dir(documents.sparkSession)
+    languages = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect() if r["lang"] is not None}
+    if len(languages) > 64:
+        raise ValueError(f"{len(languages)} languages; at most 64 fit")
+    share_read = F.create_map(*(F.lit(x) for lang, n in languages.items() for x in (lang, per_language / n)))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    sample = documents.filter(F.col("text").isNotNull() & (drawn < F.element_at(share_read, F.col("lang")))) if languages else documents.limit(0)
     counts = (
         sample.select("lang", "text").mapInPandas(count_ngrams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    counts = counts.checkpoint()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     by_gram = Window.partitionBy("gram")
     kept = (
-        counts.withColumn("rate", rate)
+        counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
         .withColumn("top", F.max("rate").over(by_gram))
         .filter(F.col("rate") >= share * F.col("top"))
         .groupBy("gram").agg(F.collect_list("lang").alias("langs"), F.sum("n").alias("n"))
@@ -105,8 +110,6 @@ def learn_languages(
         .collect()
     )
     languages = sorted({lang for row in kept for lang in row.langs})
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; at most 64 fit")
     bit = {lang: 1 << k for k, lang in enumerate(languages)}
     grams = np.array([row.gram for row in kept], np.int64).astype(np.uint64)
     masks = np.array([sum(bit[x] for x in row.langs) for row in kept], np.uint64)
