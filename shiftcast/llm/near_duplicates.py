@@ -214,7 +214,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         sets.select("node", "content", "doc_id").join(labels, "node", "left").join(degree, "node", "left")
         .select("content", "doc_id", F.coalesce("label", "node").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))
     ).checkpoint()
-    names = classed.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    names = classed.groupBy("label").agg(F.min("doc_id").alias("class_id")).checkpoint()
     classed = classed.join(names, "label").select("content", "class_id", "links")
     return rows.join(classed, "content", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
