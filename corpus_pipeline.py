@@ -11,7 +11,8 @@ from shiftcast.llm.language import UNKNOWN, held_out, identify, learn_languages
 from shiftcast.llm.near_duplicates import near_duplicate_classes
 from shiftcast.llm.packing import packed_documents
 from shiftcast.llm.quality import judge, stats_of
-from shiftcast.session import scratch_path, shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import scratch_path, table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules of their host."""
-    shared_dir(spark)
+    prepare(spark)
     row = F.struct(*(F.col(c) for c in docs.columns))
     measured = docs.select(row.alias("row"), F.col("source").alias("host"), stats_of(F.col("text")).alias("stats"))
     return judge(measured).filter("kept").select("row.*")

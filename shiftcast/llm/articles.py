@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftcast.llm.session import prepare
 from shiftcast.session import table_path
 
 #: Elements that never hold an article's text. A header inside an article does.
@@ -162,6 +163,7 @@ def article_of(html: Column) -> Column:
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page. A null page has an empty one."""
+    prepare(spark)
     pages = spark.read.parquet(table_path(folder, "pages"))
     texts = pages.select("page_id", "url", article_of(F.coalesce("html", F.lit(""))).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

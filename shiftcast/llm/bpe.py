@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.llm.vocabulary import byte_of_character
+from shiftcast.llm.session import prepare
 from shiftcast.session import table_path
 
 WORD_END = "</w>"
@@ -223,6 +224,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents with the word vocabulary in $TOKENIZER_DIR; digests of ids and texts."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    prepare(spark)
     documents = spark.read.parquet(table_path(folder, "documents"))
     return decode(encode(documents, tokenizer), tokenizer).select(
         "doc_id",

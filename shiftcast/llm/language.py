@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 UNKNOWN = "und"
 SLOT_BITS, HASHES = 20, 3
@@ -87,7 +88,7 @@ def learn_languages(
     the language where it is most frequent. The ``max_ngrams`` most frequent n-grams are kept.
     Rows with a null text or language are passed over; at most 64 languages fit a slot.
     """
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     languages = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect() if r["lang"] is not None}
     if len(languages) > 64:
         raise ValueError(f"{len(languages)} languages; at most 64 fit")

@@ -8,7 +8,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 #: Phrases that name a license, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -135,7 +136,7 @@ def scan_licenses(
     join, the others only their counts. A null text counts as empty. Repeated rows each get their
     own result.
     """
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     word_sets = [sorted(set(re.findall(r"[0-9a-z]+", n.lower()))) for n in notices]
     vocabulary = sorted(set().union(*word_sets))

@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -195,7 +196,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     enter the search once. Texts without a word are copies of each other; a null text is alone.
     ``links`` is how many verified links the document's text has to other texts.
     """
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     rows = documents.select("doc_id", signed(F.col("text")).alias("s")).select("doc_id", "s.*").checkpoint()
     sets = (
         rows.filter(F.col("content").isNotNull())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shiftcast.llm.numbering import number_rows
 from shiftcast.llm.vocabulary import byte_of_character
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 #: How byte-level vocabularies of this kind split a text into the units that merges stay within.
 UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -134,7 +135,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 def packed_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     pieces = token_pieces(documents, tokenizer, capacity).select(
         "doc_id", "piece", "start",
         (F.octet_length("ids") / 4).cast("long").alias("length"),

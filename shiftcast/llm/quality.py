@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -103,7 +104,7 @@ def judge(measured: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and say whether it is kept. A null text counts as empty and fails."""
-    shared_dir(spark)
+    prepare(spark)
     documents = spark.read.parquet(table_path(folder, "documents"))
     measured = documents.select("doc_id", F.col("source").alias("host"), stats_of(F.col("text")).alias("stats"))
     return judge(measured.checkpoint()).select(

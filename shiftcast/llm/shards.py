@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftcast.llm.numbering import number_rows
-from shiftcast.session import shared_dir, table_path
+from shiftcast.llm.session import prepare
+from shiftcast.session import table_path
 
 #: A coordinate has 20 bits of the metadata value and 32 bits of the group's hash below them.
 VALUE_BITS, HASH_BITS = 20, 32
@@ -137,7 +138,7 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
         text_as_number(F.col("lang")).alias("x0"),
         text_as_number(F.col("source")).alias("x1"),
     )
-    shared_dir(spark)
+    prepare(spark)
     values = [F.min("x0").alias("x0"), F.min("x1").alias("x1"), F.log2(F.max("size")).alias("x2")]
     groups = documents.groupBy("copies").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n"), *values

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftcast.llm.session import prepare
 from shiftcast.session import scratch_path
 
 #: Payloads of at least so many bytes are stored once; equal ones refer to that record.
@@ -178,6 +179,7 @@ def merge_index(entries: DataFrame) -> DataFrame:
 def archive_captures(captures: DataFrame) -> DataFrame:
     """Write captures to archives in the session's shared folder, read them back and merge their indexes."""
     spark = captures.sparkSession
+    prepare(spark)
     path = scratch_path(spark, "archives")
     write_archives(captures, path)
     return merge_index(read_archives(spark.read.format("binaryFile").load(path)).checkpoint())
