@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import cache
+from functools import cache, cached_property
 from itertools import groupby
 
 import numpy as np
@@ -13,6 +13,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shiftcast.llm.vocabulary import byte_of_character
 from shiftcast.llm.session import prepare
@@ -32,6 +33,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocabulary = spec["model"]["vocab"]
@@ -48,7 +50,8 @@ class WordEncoder:
         self.vocabulary = vocabulary
         self.reachable = self.reachable_tokens()
         self.longest = max(map(len, self.reachable))
-        self.character = {byte: c for c, byte in byte_of_character().items()}
+        self.byte = byte_of_character()
+        self.character = {byte: c for c, byte in self.byte.items()}
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word_pattern = regex.compile(pattern)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -155,7 +158,19 @@ class WordEncoder:
         for w, ids in zip(words, guesses, strict=True):
             self.known[w] = np.array(ids, "<u4").tobytes()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def words(self, text: str) -> list[str]:
+        """The words of a text, normalised.
+
+        Unicode versions differ in characters that Python's tables do not know yet; a text with
+        one of them is split by the tokenizers library itself, which takes several times as long.
+        """
+        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
+            split = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+            return [bytes(map(self.byte.__getitem__, word)).decode("utf-8") for word, _ in split]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return self.word_pattern.findall(text)
 

@@ -87,6 +87,8 @@ def test_encoding_equals_the_tokenizers_library():
     own, library, draw = WordEncoder(path), Tokenizer.from_file(path), random.Random(9)
     texts = ["", "ΑΣ ΣΑΣ", "<|endoftext|> a<|startoftext|>b", "I'M don't", "日本語 🎉🎉", "a" * 99, "é Å ½ ²", "İ\x1c\x85x"]
     texts += ["".join(draw.choice("abcdethinorsAEé.!0123$   ") for _ in range(200)) for _ in range(300)]
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts += ["".join(draw.choices(characters[: draw.choice([0x3000, 0x20000, None])], k=50)) for _ in range(2000)]
     for text, ids in zip(texts, own.encode(texts), strict=True):
         numbers = np.frombuffer(ids, "<u4").tolist()
         assert numbers == library.encode(text, add_special_tokens=False).ids, repr(text)
