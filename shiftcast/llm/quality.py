@@ -51,13 +51,16 @@ def text_stats(text: str | None) -> tuple[int, ...]:
 
 
 def stats_of(text: Column) -> Column:
-    """A struct of the counts in ``STATS``. A null text counts as empty."""
+    """A struct of the counts in ``STATS``. A null text counts as empty.
+
+    Marked as not deterministic so that Spark measures a text once, not again in each filter on the counts.
+    """
 
     @F.pandas_udf(STATS)
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_stats(t) for t in texts], columns=[c.split()[0] for c in STATS.split(", ")])
 
-    return measure(text)
+    return measure.asNondeterministic()(text)
 
 
 def base_failed(stats: str) -> Column:
