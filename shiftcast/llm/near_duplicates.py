@@ -19,6 +19,8 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share none of 32 bands of 5 with probability 3e-6.
 BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
+#: With how many of the next bands a band is combined to tell the members of a mixed bucket apart.
+FINER = 8
 U = np.uint64
 #: Odd constants that spread and combine hashes.
 BASE, CELL, LAYER, ORDINAL = U(0x9E3779B97F4A7C15), U(0xD6E8FEB86659FD93), U(0xA0761D6478BD642F), U(0xE7037ED1A0B428DB)
@@ -138,17 +140,28 @@ def shingles_of(text: Column) -> Column:
     return cut(text)
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Link each member of a band's bucket to the bucket's hub, so that a bucket of n gives n - 1 links.
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """The buckets (``key``) of each node, without those it has to itself; ``n`` is a bucket's size.
 
-    ``sets`` has node and bands. The hub is the member that shares buckets with most others: in
-    a group of edited copies that is the text they were made from, which is nearest to all.
+    ``sets`` has node and bands. ``finer`` holds keys of smaller buckets, whose members also
+    agree in a second band, one of the next ``FINER`` in a ring. Two texts that agree in four
+    bands or more share one of these.
     """
-    members = sets.select("node", F.explode("bands").alias("key"))
+    seconds = [F.try_element_at("bands", (F.col("band") + k) % BANDS + 1) for k in range(1, FINER + 1)]
+    members = sets.select("node", "bands", F.posexplode("bands").alias("band", "key"))
+    members = members.select("node", "key", F.array(*seconds).alias("seconds"))
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
-    members = members.join(crowded, "key").checkpoint()
+    return members.join(crowded, "key")
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Link each member of a bucket to the bucket's hub, so that a bucket of n gives n - 1 links.
+
+    The hub is the member that shares buckets with most others: in a group of edited copies that
+    is the text they were made from, which is nearest to all.
+    """
     central = members.groupBy("node").agg(F.sum("n").alias("near"))
-    members = members.join(central, "node")
+    members = members.select("node", "key").join(central, "node")
     hubs = members.groupBy("key").agg(F.max(F.struct("near", (-F.col("node")).alias("minus"))).alias("hub"))
     return (
         members.join(hubs.select("key", (-F.col("hub.minus")).alias("hub")), "key")
@@ -157,6 +170,25 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     )
 
 
+def straggler_links(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links for texts that are not near their buckets' hubs but may be near other members.
+
+    Looks at buckets whose members are still in different components. In each finer bucket
+    there, a member of the smallest component is linked to the members of all others.
+    """
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    labelled = members.join(labels.join(sizes, "label"), "node")
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    finer = labelled.join(mixed.select("key"), "key").select(
+        "node", "label", "size", "key", F.explode("seconds").alias("second")
+    )
+    finer = finer.select("node", "label", "size", F.xxhash64("key", "second").alias("key"))
+    hub = F.struct("size", F.xxhash64("node", "key").alias("draw"), F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+    hubs = finer.groupBy("key").agg(F.min(hub).alias("h"), F.max("label").alias("high"), F.min("label").alias("low"))
+    hubs = hubs.filter("low < high").select("key", "h.hub", "h.hub_label")
+    return finer.join(hubs, "key").filter(F.col("label") != F.col("hub_label")).select("node", "hub").distinct()
+
+
 def similar_links(links: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """The links whose texts have at least this Jaccard similarity, computed from all their shingles."""
     of_hub = elements.select(F.col("node").alias("hub"), F.col("elements").alias("hub_elements"))
@@ -203,13 +235,18 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         .groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
-    links = candidate_links(sets).checkpoint()
+    members = shared_buckets(sets).checkpoint()
+    links = candidate_links(members).checkpoint()
     linked = links.select("node").union(links.select("hub")).distinct()
     wanted = sets.join(linked, "node").select("node", "content", "doc_id")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "content", shingles_of(F.col("text")).alias("s"))
     elements = texts.filter(F.col("content") == F.col("s.content")).select("node", "s.elements").dropDuplicates(["node"]).checkpoint()
     similar = similar_links(links, elements, similarity).checkpoint()
     labels = components(linked, similar)
+    more = similar_links(straggler_links(members, labels).checkpoint(), elements, similarity).checkpoint()
+    if not more.isEmpty():
+        similar = similar.union(more)
+        labels = components(linked, similar)
     degree = similar.union(similar.select("hub", "node")).distinct().groupBy("node").agg(F.count("*").alias("links"))
     classed = (
         sets.select("node", "content", "doc_id").join(labels, "node", "left").join(degree, "node", "left")
