@@ -98,18 +98,18 @@ def feature_quantiles(spark: SparkSession, sf_dir: str, quantiles=QUANTILES) ->
 def history_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recommendations loaded more than once, and whether all their copies are identical.
 
-    Identical means the smallest and largest row of the key are equal in every
+    Ids are counted first, so that whole rows are compared only for the few that
+    repeat. Identical means the smallest and largest row of the key are equal in every
     column (nulls equal nulls, NaN equals NaN): two map-side-combined aggregates,
     never a collection of a key's rows.
     """
     raw = read_history(spark, FeedPaths.in_folder(sf_dir).history)
+    repeated = raw.groupBy("rec_id").count().filter(F.col("count") > 1).select(F.col("rec_id").alias("_id"))
     rest = F.struct(*[F.col(c) for c in raw.columns if c != "rec_id"])
-    grouped = raw.groupBy("rec_id").agg(
+    grouped = raw.join(repeated, F.col("rec_id").eqNullSafe(F.col("_id")), "left_semi").groupBy("rec_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min(rest).alias("_lo"), F.max(rest).alias("_hi")
     )
-    return grouped.filter(F.col("copies") > 1).select(
-        "rec_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
-    )
+    return grouped.select("rec_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def equal_feature_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
