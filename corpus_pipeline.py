@@ -30,10 +30,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near-duplicates."""
-    classes = near_duplicate_classes(docs)
-    copies = classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest doc_id of each class of near-duplicates.
+
+    Rows that repeat both doc_id and text are one document, whose first row stays. Different texts
+    under one doc_id, or under none, are different documents.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    documents = near_duplicate_classes(docs.select(key.alias("doc_id"), "text")).groupBy("doc_id")
+    documents = documents.agg(F.min("class_id").alias("class_id"), F.count("*").alias("rows"))
+    stays = F.col("doc_id") == F.col("class_id")
+    marked = documents.filter(~stays | (F.col("rows") > 1)).select(F.col("doc_id").alias("key"), stays.alias("stays")).checkpoint()
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    kept = rows.join(marked, "key", "left_anti")
+    repeated = marked.filter("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
