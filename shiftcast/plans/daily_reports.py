@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.functions.columns import normalized_network, rate, seconds_after_day_start, text_date
-from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, scorable_daily
+from shiftcast.config import LABEL
+from shiftcast.functions.columns import material_key, normalized_network, rate, seconds_after_day_start, text_date
+from shiftcast.plans.ingest import FEED_CTES_SQL, FeedPaths, scorable_daily, valid_history
 from shiftcast.sources.tables import read_daily
 
 
@@ -44,6 +45,42 @@ def source_dc_daily_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
+def reversing_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recommendations that would send a material back to where a carried-out move brought it from.
+
+    A move counts until its batch's salvage day. Of several, the latest dispatched is named. Moves
+    and recommendations are first reduced to one row per lane, material and dates, so that a
+    busy lane does not pair all its moves with all its recommendations.
+    """
+    paths = FeedPaths.in_folder(sf_dir)
+    lane = ["network", "material", "SourceDC", "DestinationDC"]
+    daily = scorable_daily(spark, paths.daily, columns=("MaterialID_batchoutput", "SourceDC", "DestinationDC", "SalvageDate"))
+    columns = ["rec_id", *lane, "DispatchDate", "SalvageDate", LABEL]
+    recommended = daily.withColumn("material", material_key()).select(*columns)
+    history = valid_history(spark, paths.history).withColumn("material", material_key()).select(*columns)
+    moves = (
+        history.unionByName(recommended)
+        .filter((F.col(LABEL) == 1) & (F.col("SourceDC") != F.col("DestinationDC")))
+        .groupBy(
+            "network", "material", F.col("DestinationDC").alias("SourceDC"), F.col("SourceDC").alias("DestinationDC"),
+            F.col("DispatchDate").alias("moved"), F.col("SalvageDate").alias("until"),
+        )
+        .agg(F.min("rec_id").alias("move_id"))
+    )
+    latest = F.max(F.struct("moved", (-F.col("move_id")).alias("minus"))).alias("latest")
+    reversed_moves = (
+        recommended.select(*lane, "DispatchDate").distinct().join(moves, lane)
+        .filter((F.col("DispatchDate") > F.col("moved")) & (F.col("DispatchDate") <= F.col("until")))
+        .groupBy(*lane, "DispatchDate").agg(latest)
+    )
+    return recommended.join(reversed_moves, [*lane, "DispatchDate"], "left").select(
+        "rec_id", *lane, "DispatchDate",
+        (-F.col("latest.minus")).alias("reverses_rec_id"),
+        F.datediff("DispatchDate", "latest.moved").alias("days_since"),
+    )
+
+
+
 def salvage_value_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per network and report day: recommended moves whose batch is already past salvage.
 
@@ -95,3 +132,23 @@ SELECT net AS network, report_day AS run_date, count(*) AS moves,
   coalesce(sum(vom) FILTER (WHERE DaystoSalvage < 0), 0) / nullif(sum(vom), 0) AS value_share_past_salvage
 FROM scorable_daily WHERE report_day IS NOT NULL GROUP BY ALL
 """
+
+REVERSING_RECOMMENDATIONS_SQL = f"""
+WITH {FEED_CTES_SQL},
+recommended AS (
+  SELECT rec_id, net, ltrim(MaterialID_batchoutput, '0') AS material, SourceDC, DestinationDC, dispatch_day, SalvageDate, y
+  FROM scorable_daily
+),
+moves AS (
+  SELECT * FROM recommended WHERE y = 1
+  UNION ALL
+  SELECT rec_id, net, ltrim(MaterialID_batchoutput, '0'), SourceDC, DestinationDC, dispatch_day, SalvageDate, y
+  FROM valid_history WHERE y = 1
+)
+SELECT r.rec_id, r.net AS network, r.material, r.SourceDC, r.DestinationDC, r.dispatch_day AS DispatchDate,
+  m.rec_id AS reverses_rec_id, CAST(r.dispatch_day - m.dispatch_day AS INTEGER) AS days_since
+FROM recommended r LEFT JOIN moves m
+  ON r.net = m.net AND r.material = m.material AND r.SourceDC = m.DestinationDC AND r.DestinationDC = m.SourceDC
+  AND r.SourceDC <> r.DestinationDC AND r.dispatch_day > m.dispatch_day AND r.dispatch_day <= m.SalvageDate
+QUALIFY row_number() OVER (PARTITION BY r.rec_id ORDER BY m.dispatch_day DESC NULLS LAST, m.rec_id) = 1
+"""
