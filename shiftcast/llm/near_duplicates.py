@@ -8,7 +8,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftcast.llm.session import prepare
@@ -19,8 +19,10 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share none of 32 bands of 5 with probability 3e-6.
 BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
-#: With how many of the next bands a band is combined to tell the members of a mixed bucket apart.
-FINER = 8
+#: 64-bit numbers in a text's parity marks.
+MARKS = 16
+#: Members of a mixed bucket that one task compares with the others.
+SLICE = 4096
 U = np.uint64
 #: Odd constants that spread and combine hashes.
 BASE, CELL, LAYER, ORDINAL = U(0x9E3779B97F4A7C15), U(0xD6E8FEB86659FD93), U(0xA0761D6478BD642F), U(0xE7037ED1A0B428DB)
@@ -129,27 +131,33 @@ def signed(text: Column) -> Column:
     return sign(text)
 
 
+def parity_marks(elements: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 * MARKS classes of shingles: whether the text has an odd number of them.
+
+    Two texts differ in at least as many shingles as their marks differ in bits.
+    """
+    odd = np.bincount((elements % U(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingles_of(text: Column) -> Column:
-    """A struct of the digest and the shingle hashes of a text."""
+    """A struct of the digest, the shingle hashes and the parity marks of a text."""
 
-    @F.pandas_udf("content binary, elements array<long>")
+    @F.pandas_udf("content binary, elements array<long>, marks array<long>")
     def cut(texts: pd.Series) -> pd.DataFrame:
         found = [shingles(text or "") for text in texts]
-        return pd.DataFrame({"content": [content_of(x) for x in found], "elements": [x.view(np.int64) for x in found]})
+        return pd.DataFrame({
+            "content": [content_of(x) for x in found],
+            "elements": [x.view(np.int64) for x in found],
+            "marks": [parity_marks(x) for x in found],
+        })
 
     return cut(text)
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """The buckets (``key``) of each node, without those it has to itself; ``n`` is a bucket's size.
-
-    ``sets`` has node and bands. ``finer`` holds keys of smaller buckets, whose members also
-    agree in a second band, one of the next ``FINER`` in a ring. Two texts that agree in four
-    bands or more share one of these.
-    """
-    seconds = [F.try_element_at("bands", (F.col("band") + k) % BANDS + 1) for k in range(1, FINER + 1)]
-    members = sets.select("node", "bands", F.posexplode("bands").alias("band", "key"))
-    members = members.select("node", "key", F.array(*seconds).alias("seconds"))
+    """The buckets (``key``) of each node, without those it has to itself; ``n`` is a bucket's size."""
+    members = sets.select("node", F.explode("bands").alias("key"))
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     return members.join(crowded, "key")
 
@@ -170,41 +178,54 @@ def candidate_links(members: DataFrame) -> DataFrame:
     )
 
 
-def straggler_links(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Links for texts that are not near their buckets' hubs but may be near other members.
+def open_pairs(members: DataFrame, labels: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts that share a bucket, are in different components and may be similar.
 
-    Looks at buckets whose members are still in different components. In each finer bucket
-    there, a member of the smallest component is linked to the members of all others.
+    Only pairs whose marks or sizes prove them less similar are left out. ``gap`` is the least
+    number of shingles in which a pair differs, as a share of its shingles. The members of a
+    bucket's largest component are compared with the others only.
     """
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    labelled = members.join(labels.join(sizes, "label"), "node")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    finer = labelled.join(mixed.select("key"), "key").select(
-        "node", "label", "size", "key", F.explode("seconds").alias("second")
+    labelled = members.select("key", "node").join(labels, "node")
+    parts = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all")).filter("main.n < all")
+    mixed = mixed.select("key", F.col("main.label").alias("main"), F.ceil((F.col("all") - F.col("main.n")) / SLICE).alias("slices"))
+    marked = (
+        labelled.join(mixed, "key")
+        .join(elements.select("node", F.size("elements").alias("size"), "marks"), "node").checkpoint()
+    )
+    each = marked.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    others = marked.filter(F.col("label") != F.col("main")).select(
+        "key", F.pmod(F.xxhash64("node"), "slices").alias("slice"), F.col("node").alias("hub"),
+        F.col("label").alias("hub_label"), F.col("size").alias("hub_size"), F.col("marks").alias("hub_marks"),
+    )
+    bits = sum(F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("hub_marks")[k])) for k in range(MARKS))
+    differ = F.greatest(bits, F.abs(F.col("size") - F.col("hub_size")))
+    once = (F.col("label") == F.col("main")) | (F.col("node") < F.col("hub"))
+    return (
+        each.join(others, ["key", "slice"])
+        .filter((F.col("label") != F.col("hub_label")) & once)
+        .select("node", "hub", (differ / (F.col("size") + F.col("hub_size"))).alias("gap"))
+        .filter(F.col("gap") <= (1 - similarity) / (1 + similarity) + 1e-9)
+        .select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"), "gap").distinct()
     )
-    finer = finer.select("node", "label", "size", F.xxhash64("key", "second").alias("key"))
-    hub = F.struct("size", F.xxhash64("node", "key").alias("draw"), F.col("node").alias("hub"), F.col("label").alias("hub_label"))
-    hubs = finer.groupBy("key").agg(F.min(hub).alias("h"), F.max("label").alias("high"), F.min("label").alias("low"))
-    hubs = hubs.filter("low < high").select("key", "h.hub", "h.hub_label")
-    return finer.join(hubs, "key").filter(F.col("label") != F.col("hub_label")).select("node", "hub").distinct()
 
 
 def similar_links(links: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """The links whose texts have at least this Jaccard similarity, computed from all their shingles."""
+    elements = elements.select("node", "elements")
     of_hub = elements.select(F.col("node").alias("hub"), F.col("elements").alias("hub_elements"))
     shared = F.size(F.array_intersect("elements", "hub_elements"))
     joined = links.join(elements, "node").join(of_hub, "hub")
-    return joined.filter(shared >= similarity * (F.size("elements") + F.size("hub_elements") - shared)).select("node", "hub")
+    return joined.filter(shared >= similarity * (F.size("elements") + F.size("hub_elements") - shared)).select(links.columns)
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The connected component (``label``) of each linked node.
+def components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the components (``label``) of nodes along links (``a``, ``b``) between labels.
 
-    In each round a node joins its smallest neighbour and the links between joined nodes are
+    In each round a component joins its smallest neighbour and the links between joined ones are
     carried over, until none are left. All tables stay distributed.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    links = links.select(F.col("node").alias("a"), F.col("hub").alias("b")).checkpoint()
+    links = links.select("a", "b").distinct().checkpoint()
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         joins = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")).checkpoint()
@@ -221,6 +242,28 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def settle(pairs: DataFrame, labels: DataFrame, elements: DataFrame, similarity: float) -> tuple[DataFrame, list[DataFrame]]:
+    """Compare pairs until each is either in one component or known to be less similar.
+
+    Each text's nearest partners come first, as the components that they join make most other
+    comparisons needless. Returns the labels and the links found.
+    """
+    found = []
+    most = 4
+    nearest = F.row_number().over(Window.partitionBy("node").orderBy("gap", "hub"))
+    while True:
+        of_hub = labels.select(F.col("node").alias("hub"), F.col("label").alias("b"))
+        apart = pairs.join(labels.withColumnRenamed("label", "a"), "node").join(of_hub, "hub").filter(F.col("a") != F.col("b"))
+        apart = apart.withColumn("nearest", nearest).checkpoint()
+        if apart.isEmpty():
+            return labels, found
+        links = similar_links(apart.filter(F.col("nearest") <= most).select("node", "hub", "a", "b"), elements, similarity).checkpoint()
+        found.append(links.select("node", "hub"))
+        labels = components(labels, links)
+        pairs = apart.filter(F.col("nearest") > most).select("node", "hub", "gap")
+        most *= 8
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document (doc_id, text) with the class of near-duplicates it belongs to.
 
@@ -240,13 +283,13 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     linked = links.select("node").union(links.select("hub")).distinct()
     wanted = sets.join(linked, "node").select("node", "content", "doc_id")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "content", shingles_of(F.col("text")).alias("s"))
-    elements = texts.filter(F.col("content") == F.col("s.content")).select("node", "s.elements").dropDuplicates(["node"]).checkpoint()
+    elements = texts.filter(F.col("content") == F.col("s.content")).select("node", "s.elements", "s.marks").dropDuplicates(["node"]).checkpoint()
     similar = similar_links(links, elements, similarity).checkpoint()
-    labels = components(linked, similar)
-    more = similar_links(straggler_links(members, labels).checkpoint(), elements, similarity).checkpoint()
-    if not more.isEmpty():
-        similar = similar.union(more)
-        labels = components(linked, similar)
+    alone = linked.select("node", F.col("node").alias("label"))
+    labels = components(alone, similar.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    labels, more = settle(open_pairs(members, labels, elements, similarity), labels, elements, similarity)
+    for links in more:
+        similar = similar.union(links)
     degree = similar.union(similar.select("hub", "node")).distinct().groupBy("node").agg(F.count("*").alias("links"))
     classed = (
         sets.select("node", "content", "doc_id").join(labels, "node", "left").join(degree, "node", "left")

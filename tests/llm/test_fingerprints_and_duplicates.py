@@ -50,6 +50,22 @@ def test_signatures_agree_as_often_as_weights_overlap():
     assert abs(np.mean(signature(elements, a, 4000) == signature(elements, b, 4000)) - exact) < 0.03
 
 
+def exact_classes(texts: list[str]) -> dict[int, int]:
+    sets = [set(shingles(t).tolist()) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    return dict(enumerate(label))
+
+
+def found_classes(spark, texts: list[str]) -> dict[int, int]:
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {r.doc_id: r.class_id for r in found.collect()}
+
+
 def test_classes_match_exact_similarities(spark):
     draw = random.Random(7)
     texts = []
@@ -60,15 +76,21 @@ def test_classes_match_exact_similarities(spark):
             for _ in range(draw.randrange(0, 1 + len(origin) // 50)):
                 copy[draw.randrange(len(copy))] = "edited"
             texts.append(" ".join(copy))
-    sets = [set(shingles(t).tolist()) for t in texts]
-    label = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if label[i] != label[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
-                old, new = max(label[i], label[j]), min(label[i], label[j])
-                label = [new if x == old else x for x in label]
-    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label))
+    assert found_classes(spark, texts) == exact_classes(texts)
+
+
+def test_copies_of_a_missing_original_find_each_other(spark):
+    draw = random.Random(8)
+    origin = words(draw, 300)
+    texts = []
+    for _ in range(700):
+        copy = list(origin)
+        for place in draw.sample(range(300), 5):
+            copy[place] = f"edit{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    exact = exact_classes(texts)
+    assert len(set(exact.values())) < 650
+    assert found_classes(spark, texts) == exact
 
 
 def test_odd_rows_have_classes(spark, documents, odd_rows):
