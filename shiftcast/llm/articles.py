@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -19,10 +18,12 @@ ASIDE = {
     "button", "select", "textarea", "dialog", "menu",
 }
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-#: Words in class names and ids of parts around an article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|"
-    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
+#: Whole class names and ids of parts around an article.
+ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comments-area comment-list "
+    "consent cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer site-footer masthead menu nav "
+    "navbar newsletter newsletter-signup popup promo promotion related related-articles related-posts related-stories share "
+    "share-buttons sharing sidebar social social-links social-share sponsor sponsored sponsors subscribe widget".split()
 )
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -43,10 +44,19 @@ STOP_WORDS = set(
 SHORT, LONG, LINKED, FEW_STOP_WORDS, MANY_STOP_WORDS = 70, 200, 0.5, 0.1, 0.25
 
 
+@dataclass
+class Named:
+    """An open block element named like a part around an article, and what it turns out to contain."""
+
+    article: bool = False
+    main: bool = False
+
+
 @dataclass
 class Block:
     inside: bool
     heading: bool
+    named: tuple[Named, ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -60,12 +70,12 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block(False, False)]
-        #: Open elements: name, whether around an article, whether in one.
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        #: Open elements: name, whether around an article, whether in one, and the named elements that they are in.
+        self.open: list[tuple[str, bool, bool, tuple[Named, ...]]] = [("", False, False, ())]
         self.links = 0
 
     def begin(self, tag: str = "") -> None:
-        self.blocks.append(Block(self.open[-1][2], tag in HEADINGS))
+        self.blocks.append(Block(self.open[-1][2], tag in HEADINGS, self.open[-1][3]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" or tag == "img":
@@ -79,14 +89,22 @@ class BlockReader(HTMLParser):
             if tag == "hr":
                 self.begin()
             return
-        _, aside, inside = self.open[-1]
+        _, aside, inside, named = self.open[-1]
         given = {k: v or "" for k, v in attrs}
-        names = f"{given.get('class', '')} {given.get('id', '')}".lower()
+        names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
         role = given.get("role", "").lower()
         article = tag in ARTICLE or role in ("main", "article")
         aside |= tag in ASIDE or role in ASIDE_ROLES or "hidden" in given or (tag == "header" and not inside)
-        aside |= tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
-        self.open.append((tag, aside, inside or article and not aside))
+        if article and not aside and not inside:
+            for element in named:
+                element.article = True
+                element.main |= tag == "main" or role == "main"
+        if not article and tag not in HEADINGS | {"html", "body"} and not ASIDE_NAMES.isdisjoint(names):
+            if tag in BLOCKS:
+                named += (Named(),)
+            else:
+                aside = True
+        self.open.append((tag, aside, inside or article and not aside, named))
         self.links += tag == "a"
         if tag in BLOCKS:
             self.begin(tag)
@@ -141,14 +159,16 @@ def nearest_labels(labels: list[bool | None]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by empty lines; empty if there is none.
 
-    If the page has an article or main element, text outside it is left out.
+    If the page has an article or main element, text outside it is left out. So are elements named
+    like parts around an article, unless they contain the main element or the page's only articles.
+    In the last case the text outside these is judged too.
     """
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
     blocks = [(b, t) for b in reader.blocks if (t := b.text())]
-    if any(b.inside for b, _ in blocks):
-        blocks = [(b, t) for b, t in blocks if b.inside]
+    certain = [(b, t) for b, t in blocks if b.inside and all(n.main for n in b.named)]
+    blocks = certain or [(b, t) for b, t in blocks if all(n.article for n in b.named)]
     labels = nearest_labels([first_label(b, t) for b, t in blocks])
     return "\n\n".join(t for (_, t), keep in zip(blocks, labels, strict=True) if keep)
 

@@ -31,6 +31,15 @@ def test_without_an_article_element_blocks_are_judged():
     assert main_text(page).split("\n\n") == ["Title", (PROSE * 3).strip(), "Short.", (PROSE * 2).strip()]
 
 
+def test_names_do_not_drop_article_text():
+    assert main_text('<main class="has-sidebar"><p>One</p><div class="sidebar">Links</div></main>') == "One"
+    page = f'<div class="post comments-open"><h2 id="related-work">Work</h2><p>{PROSE * 2}</p><section id="social-impact"><p>{PROSE}</p></section></div>'
+    assert main_text(page).split("\n\n") == ["Work", (PROSE * 2).strip(), PROSE.strip()]
+    assert main_text('<div class="widget"><article class="share"><h1 class="banner">A</h1><p>B</p></article></div>') == "A\n\nB"
+    comments = '<div id="comments"><article>First!</article></div>'
+    assert main_text(f"<article>A</article>{comments}") == main_text(f"<main>A{comments}</main>") == "A"
+
+
 def test_undecided_blocks_take_the_nearest_label():
     assert nearest_labels([False, None, None, None, True, None]) == [False, False, True, True, True, True]
     assert nearest_labels([None, None]) == [False, False] and nearest_labels([]) == []
