@@ -29,7 +29,9 @@ TEMPLATES = {
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
 }
-#: Share of a notice's words that a block must have.
+#: Words that tell one license from another. A notice's own ones must all be there.
+NAMING = {"mit", "apache", "general", "public", "mozilla", "cc", "by", "sa", "nc"}
+#: Share of a notice's words that a block must have, within a span of at most the notice's length divided by it.
 THRESHOLD = 0.8
 
 #: Word characters are digits, ASCII letters and all characters outside ASCII.
@@ -77,14 +79,19 @@ def order_notices(notices: dict[str, str], frequency: dict[str, int], threshold:
 
     A block with ``needed`` of a notice's words must have one of its ``prefix``, the rarest ones.
     """
-    words = {notice: set(re.findall(r"[0-9a-z]+", notice.lower())) for notice in notices}
+    runs = {notice: re.findall(r"[0-9a-z]+", notice.lower()) for notice in notices}
+    words = {notice: set(run) for notice, run in runs.items()}
     ranked = sorted(set().union(*words.values()), key=lambda w: (frequency.get(w, 0), w))
     rank = {word: k for k, word in enumerate(ranked)}
     ordered = []
     for notice, label in notices.items():
         ids = sorted(rank[w] for w in words[notice])
         needed = needed_words(len(ids), threshold)
-        ordered.append({"label": label, "ids": ids, "needed": needed, "prefix": ids[: len(ids) - needed + 1]})
+        ordered.append({
+            "label": label, "ids": ids, "needed": needed, "prefix": ids[: len(ids) - needed + 1],
+            "words": sorted(words[notice]), "names": sorted(words[notice] & NAMING),
+            "span": math.ceil(len(runs[notice]) / threshold - 1e-9),
+        })
     return rank, ordered
 
 
@@ -92,25 +99,39 @@ def needed_words(size: int, threshold: float) -> int:
     return math.ceil(threshold * size - 1e-9)
 
 
+def closest_words(words: Column, notice_words: Column, names: Column, span: Column) -> Column:
+    """The most words of a notice in any span of a block that has all words naming its license; null if none has."""
+
+    def shared_from(word: Column, place: Column) -> Column:
+        near = F.slice(words, place + 1, span)
+        named = F.size(F.array_except(names, near)) == 0
+        return F.when(F.array_contains(notice_words, word) & named, F.size(F.array_intersect(notice_words, near)))
+
+    return F.array_max(F.transform(words, shared_from))
+
+
 def similar_blocks(blocks: DataFrame, rank: dict[str, int], ordered: list[dict]) -> DataFrame:
     """Join text blocks (``row``, ``block``) with the notices that they contain.
 
     Exact: a pair is a candidate if it shares a prefix word, if the block is long enough, and if
-    enough words follow the shared one on both sides; candidates are then compared in full. The
-    notices are broadcast; their number is fixed by the caller. Returns row, at (a number for the
+    enough words follow the shared one on both sides; candidates are then compared in full, and the
+    shared words must stand close together, with those that name the license. The notices are
+    broadcast; their number is fixed by the caller. Returns row, at (a number for the
     block), label, containment and words (how many the notice has).
     """
     number = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     known = F.array_intersect(words_of(F.col("block")), F.lit(list(rank)))
     probes = (
-        blocks.select("row", F.monotonically_increasing_id().alias("at"), known.alias("known"))
-        .select("row", "at", F.sort_array(F.transform("known", lambda w: F.element_at(number, w))).alias("ids"))
-        .select("row", "at", "ids", F.posexplode("ids").alias("place", "id"))
+        blocks.select("row", "block", F.monotonically_increasing_id().alias("at"), known.alias("known"))
+        .select("row", "block", "at", F.sort_array(F.transform("known", lambda w: F.element_at(number, w))).alias("ids"))
+        .select("row", "block", "at", "ids", F.posexplode("ids").alias("place", "id"))
     )
     prefixes = [
         F.struct(
             F.lit(k).alias("notice"), F.lit(n["label"]).alias("label"), F.lit(n["needed"]).alias("needed"),
             F.lit(n["ids"]).alias("notice_ids"), F.lit(place).alias("notice_place"), F.lit(i).alias("id"),
+            F.lit(n["words"]).alias("notice_words"), F.array(*map(F.lit, n["names"])).cast("array<string>").alias("names"),
+            F.lit(n["span"]).alias("span"),
         )
         for k, n in enumerate(ordered)
         for place, i in enumerate(n["prefix"])
@@ -121,9 +142,12 @@ def similar_blocks(blocks: DataFrame, rank: dict[str, int], ordered: list[dict])
     return (
         probes.join(F.broadcast(index), "id")
         .filter((F.size("ids") >= F.col("needed")) & (left >= F.col("needed")))
-        .dropDuplicates(["at", "notice"])
         .filter(shared >= F.col("needed"))
-        .select("row", "at", "label", (shared / F.size("notice_ids")).alias("containment"), F.size("notice_ids").alias("words"))
+        .dropDuplicates(["at", "notice"])
+        .withColumn("words", words_of(F.col("block")))
+        .withColumn("close", closest_words(F.col("words"), F.col("notice_words"), F.col("names"), F.col("span")))
+        .filter(F.col("close") >= F.col("needed"))
+        .select("row", "at", "label", (F.col("close") / F.size("notice_ids")).alias("containment"), F.size("notice_ids").alias("words"))
     )
 
 

@@ -91,6 +91,16 @@ def test_license_phrases_and_notices(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_notices_need_the_name_of_their_license_and_words_close_together(spark):
+    far = " and so on ".join(["they were released", "under", "the", "mit", "then a license"])
+    texts = [
+        "Released under the BSD License", "Released under the Apache License", far, f"{far} released under the MIT license",
+        "Released under the license of MIT", "This work is licensed under the GNU Mozilla Public License, version 3",
+    ]
+    rows = sorted(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect())
+    assert [r.labels for r in rows] == ["", "apache", "", "mit", "mit", ""]
+
+
 def test_odd_and_repeated_rows_keep_their_own_license_result(spark, documents, odd_rows):
     rows = [*odd_rows, (50, "the mit license", "en", "a"), (50, "the mit license", "en", "a")]
     assert license_scan(spark, documents(rows)).count() == len(rows)
