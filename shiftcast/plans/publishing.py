@@ -198,14 +198,22 @@ def run_daily(
         daily.unpersist()
 
 
-def run_networks(
+NETWORK_REPORT_COLUMNS = (
+    "network", "history_valid", "history_rejected", "train_rows", "test_rows", "rebalanced_rows", "tn", "fp", "fn", "tp",
+    "accuracy", "auc", "daily_scored", "daily_rejected", "predicted_positive", "gated_positive", "executed",
+)
+
+
+def publish_networks(
     spark: SparkSession, networks: dict[str, tuple[str, str]], output_dir: str, fmt: str = "parquet", settings: ModelSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+) -> tuple[dict[str, str], str]:
     """The daily run for networks that each keep a history and a daily table of their own.
 
     ``networks`` maps each name to the paths of its two tables, stored as ``fmt``. All networks
     are trained before anything is written; one that cannot be trained fails the run by name.
-    Each then gets a new version of its table ``<network>_prediction``. Returns all predictions.
+    Each then gets new versions of its tables ``<network>_quarantine`` and ``<network>_prediction``;
+    ``holdout_metrics`` and ``run_summary`` get one row for each network. Returns the folders of the
+    predictions by network, and that of the summary.
     """
     shared_dir(spark)
     own = {net: replace(settings, networks=(net,)) for net in networks}
@@ -215,13 +223,53 @@ def run_networks(
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         trained = dict(zip(networks, pool.map(train, networks), strict=True))
-    written = []
-    for net, (_, daily) in networks.items():
-        rows = scorable_daily(spark, NetworkTables(((net, daily),), fmt), own[net]).checkpoint()
-        scored = score_daily(rows, trained[net].models, own[net])
-        written.append(write_version(scored, f"{output_dir}/{net}_prediction", partition_by=None, fmt=fmt))
+    written, metrics, counts = {}, [], []
+    for net, (history_path, daily_path) in networks.items():
+        history = checked_history_rows(spark, NetworkTables(((net, history_path),), fmt), own[net])
+        history = history.select("rec_id", "network_raw", "reason", "loaded_at").checkpoint()
+        daily = checked_daily_rows(spark, NetworkTables(((net, daily_path),), fmt), own[net]).checkpoint()
+        quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
+        quarantine = write_version(quarantine, f"{output_dir}/{net}_quarantine", partition_by=None, fmt=fmt)
+        scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
+        scored = score_daily(scorable, trained[net].models, own[net])
+        written[net] = write_version(scored, f"{output_dir}/{net}_prediction", partition_by=None, fmt=fmt)
+
+        metrics.append(trained[net].holdout_metrics().checkpoint())
+        rejected = spark.read.format(fmt).load(quarantine).agg(
+            F.count_if(F.col("source") == "history").alias("history_rejected"), F.count_if(F.col("source") == "daily").alias("daily_rejected")
+        )
+        published = spark.read.format(fmt).load(written[net]).agg(
+            F.count("*").alias("daily_scored"),
+            F.count_if(F.col("prediction") == 1).alias("predicted_positive"),
+            F.count_if(F.col("prediction_gated") == 1).alias("gated_positive"),
+            F.count_if(F.col(LABEL) == 1).alias("executed"),
+        )
+        rebalanced = training_summary(trained[net]).select("network", "train_rows", "rebalanced_rows")
+        for part in (rejected, published):
+            rebalanced = rebalanced.join(part.withColumn("network", F.lit(net)), "network")
+        counts.append(rebalanced.withColumn("history_valid", F.lit(history.filter("reason is null").count())).checkpoint())
         trained[net].release()
-    return reduce(DataFrame.unionByName, (spark.read.format(fmt).load(path) for path in written))
+
+    metrics = write_version(reduce(DataFrame.unionByName, metrics), f"{output_dir}/holdout_metrics", partition_by=None, fmt=fmt)
+    summary = reduce(DataFrame.unionByName, counts).join(spark.read.format(fmt).load(metrics), "network", "left")
+    summary = write_version(summary.select(*NETWORK_REPORT_COLUMNS), f"{output_dir}/run_summary", partition_by=None, fmt=fmt)
+    return written, summary
+
+
+def run_networks(
+    spark: SparkSession, networks: dict[str, tuple[str, str]], output_dir: str, fmt: str = "parquet", settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """All predictions of :func:`publish_networks`."""
+    written, _ = publish_networks(spark, networks, output_dir, fmt, settings)
+    return reduce(DataFrame.unionByName, (spark.read.format(fmt).load(path) for path in written.values()))
+
+
+def report_networks(
+    spark: SparkSession, networks: dict[str, tuple[str, str]], output_dir: str, fmt: str = "parquet", settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The run summary of :func:`publish_networks`: one row of counts and holdout metrics for each network."""
+    _, summary = publish_networks(spark, networks, output_dir, fmt, settings)
+    return spark.read.format(fmt).load(summary)
 
 
 def full_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
