@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -37,6 +38,35 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=UNITS, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: A run of white space this long is encoded on its own: the pattern would need a stack as deep as the run.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+@cache
+def unit_encoder(encoder: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary for text that is a single unit."""
+    ranks = {token: encoder.encode_single_token(token) for token in encoder.token_byte_values()}
+    return tiktoken.Encoding(f"{encoder.name}-unit", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str, special: bool = True) -> np.ndarray:
+    """The ids of a text of any length; with ``special``, special tokens' strings in it are those tokens."""
+    allowed = "all" if special else set()
+
+    def plain(part: str) -> np.ndarray:
+        return encoder.encode_to_numpy(part, allowed_special=allowed, disallowed_special=())
+
+    if len(text) < 10000 or not LONG_BLANKS.search(text):
+        return plain(text)
+    parts, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank before a word belongs to what follows, the others are one unit.
+        end = run.end() - (run.end() < len(text))
+        parts += [plain(text[start : run.start()]), unit_encoder(encoder).encode_to_numpy(text[run.start() : end])]
+        start = end
+    return np.concatenate([*parts, plain(text[start:])])
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """The token ids of each document, followed by ``end_id``, in pieces of at most ``capacity``.
 
@@ -50,7 +80,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(encoder, text or ""), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
