@@ -16,15 +16,12 @@ from shiftcast.plans.ingest import DAILY_COLUMNS, FeedPaths, checked_daily_rows,
 from shiftcast.plans.scoring import score_daily, scored_daily_for
 from shiftcast.plans.training import train_networks, training_summary
 from shiftcast.session import scratch_path, shared_dir
-from shiftcast.sources.sinks import (
-    append,
-    read_versioned,
-    replace_partitions,
-    write_version,
-)
+from shiftcast.sources.day_versions import DayTable, read_days, write_days
+from shiftcast.sources.sinks import append, replace_partitions, write_version
 from shiftcast.sources.tables import NetworkTables, read_archive
 
 PUBLISHED_COLUMNS = ("rec_id", "network", "run_date", "p_executed", "prediction", "prediction_gated")
+PUBLISHED_SCHEMA = "rec_id long, network string, run_date date, p_executed double, prediction double, prediction_gated int"
 
 
 def as_published(scored: DataFrame) -> DataFrame:
@@ -54,22 +51,28 @@ def merge_predictions(target: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.select(*picked, action.alias("action"))
 
 
-def upsert_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned table at ``root`` and return the new version.
+def upsert_table(spark: SparkSession, table: DayTable, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the versioned table and return the whole table with what happened to each row.
 
-    The merged table is written as a new version; until that write commits, readers
-    keep seeing the old one, so a failed merge leaves the table unchanged.
+    Only the batch's report days are read, merged and written again, as their newest version. Until
+    that write is complete readers see the old table, so a failed merge leaves it unchanged.
     """
-    target = read_versioned(spark, root)
-    path = write_version(merge_predictions(target, batch), root, partition_by=None)
-    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS, "action")
+    target = read_days(spark, table)
+    # One value for each report day in the batch.
+    days = [r[0] for r in batch.select(table.day).distinct().collect()]
+    day = F.col(table.day)
+    touched = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+    folder = write_days(merge_predictions(target.filter(touched), batch), table)
+    merged = spark.read.schema(f"{table.schema}, action string").parquet(folder)
+    columns = [*PUBLISHED_COLUMNS, "action"]
+    return merged.select(*columns).unionByName(target.filter(~touched).withColumn("action", F.lit("kept")).select(*columns))
 
 
 def upsert_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge today's forest scores into the current published predictions."""
-    root = scratch_path(spark, "published")
-    write_version(current_for(spark, sf_dir).select(*PUBLISHED_COLUMNS), root, partition_by=None)
-    return upsert_table(spark, root, as_published(scored_daily_for(spark, sf_dir)))
+    table = DayTable(scratch_path(spark, "published"), PUBLISHED_SCHEMA)
+    write_days(current_for(spark, sf_dir).select(*PUBLISHED_COLUMNS), table)
+    return upsert_table(spark, table, as_published(scored_daily_for(spark, sf_dir)))
 
 
 class NothingToPublishError(ValueError):

@@ -174,20 +174,20 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
     folds = []
     for i in range(k):
         fit_rows = train_half.filter(F.col("_fold") != i).drop("half")
-        members, _ = membership(fit_rows, settings, split=False)
-        folds.append((i, members.persist(), train_half.filter(F.col("_fold") == i)))
+        members, ratios = membership(fit_rows, settings, split=False)
+        folds.append((i, members.persist(), expected_rows(ratios), train_half.filter(F.col("_fold") == i)))
 
     def run(task):
-        i, trees, depth, members, held_out = task
+        i, trees, depth, members, sizes, held_out = task
         expanded = expand_copies(members.filter(F.col("half") == TRAIN).select(KEY, "network", *settings.features, LABEL, "copies"))
-        models = forest.fit_per_network(expanded, settings, lambda: forest.forest_estimator(settings, trees, depth))
+        models = forest.fit_per_network(expanded, settings, lambda: forest.forest_estimator(settings, trees, depth), rows_per_network=sizes)
         auc = exact_auc(forest.score(held_out, models, settings), ["network"]).collect()
         return [(r["network"], trees, depth, i, r["auc"]) for r in auc]
 
-    tasks = [(i, t, d, m, h) for (i, m, h) in folds for (t, d) in grid]
+    tasks = [(i, t, d, m, sizes, h) for (i, m, sizes, h) in folds for (t, d) in grid]
     with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         results = [row for part in pool.map(run, tasks) for row in part]
-    for _, m, _ in folds:
+    for _, m, _, _ in folds:
         m.unpersist()
     train_half.unpersist()
 
@@ -204,7 +204,7 @@ def tuned(spark: SparkSession, history_path: str, grid=FOREST_GRID, k: int = CV_
         def make():
             return forest.forest_estimator(settings, trees, depth)
 
-        return net, forest.fit_per_network(expanded, settings, make, [net])[net]
+        return net, forest.fit_per_network(expanded, settings, make, [net], expected_rows(base.ratios))[net]
 
     with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
         models = dict(pool.map(refit_winner, list(chosen)))

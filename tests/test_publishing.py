@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftcast.plans import publishing
+from shiftcast.sources.day_versions import DayTable, read_days, write_days
 from shiftcast.sources.sinks import read_versioned, write_version
 
 COLS = "rec_id long, network string, run_date date, p_executed double, prediction double, prediction_gated int"
@@ -20,8 +21,8 @@ def _frame(spark, rows):
 
 
 def test_upsert_inserts_updates_and_keeps(spark, scratch):
-    root = f"{scratch}/table"
-    write_version(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0), (2, "npw", D1, 0.9, 1.0, 1)]), root, partition_by=None)
+    root = DayTable(f"{scratch}/table", COLS)
+    write_days(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0), (2, "npw", D1, 0.9, 1.0, 1)]), root)
     batch = _frame(spark, [(2, "npw", D1, 0.4, 0.0, 0), (3, "frozen", D2, 0.85, 1.0, 1), (4, "npw", None, 0.1, 0.0, 0)])
     first = {(r["rec_id"], r["run_date"]): r for r in publishing.upsert_table(spark, root, batch).collect()}
     assert {k: r["action"] for k, r in first.items()} == {
@@ -37,14 +38,23 @@ def test_upsert_inserts_updates_and_keeps(spark, scratch):
 
 
 def test_a_failed_upsert_leaves_the_old_version(spark, scratch):
-    root = f"{scratch}/table"
-    write_version(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0)]), root, partition_by=None)
+    root = DayTable(f"{scratch}/table", COLS)
+    write_days(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0)]), root)
     bad = _frame(spark, [(1, "npw", D1, 0.3, 0.0, 0)]).withColumn("p_executed", F.raise_error("stop"))
-    try:
+    with pytest.raises(Exception, match="stop"):
         publishing.upsert_table(spark, root, bad)
-    except Exception:
-        pass
-    assert [r["p_executed"] for r in read_versioned(spark, root).collect()] == [0.2]
+    assert [r["p_executed"] for r in read_days(spark, root).collect()] == [0.2]
+
+
+def test_an_upsert_writes_only_the_days_of_its_batch(spark, scratch):
+    table = DayTable(f"{scratch}/table", COLS)
+    write_days(_frame(spark, [(1, "npw", D1, 0.2, 0.0, 0), (2, "npw", D2, 0.9, 1.0, 1), (3, "npw", None, 0.1, 0.0, 0)]), table)
+    before = set(os.listdir(table.root))
+    found = publishing.upsert_table(spark, table, _frame(spark, [(2, "npw", D2, 0.3, 0.0, 0)]))
+    assert sorted((r["rec_id"], r["p_executed"], r["action"]) for r in found.collect()) == [(1, 0.2, "kept"), (2, 0.3, "updated"), (3, 0.1, "kept")]
+    (written,) = set(os.listdir(table.root)) - before
+    (version,) = [v for v in os.listdir(f"{table.root}/{written}") if v.startswith("version=")]
+    assert os.listdir(f"{table.root}/{written}/{version}") == [f"run_date={D2}"]
 
 
 def _files(path):
