@@ -138,6 +138,7 @@ def run_daily(
     output_dir: str,
     networks: tuple[str, ...] = DEFAULT_SETTINGS.networks,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The whole daily run, from one entry point.
 
@@ -146,7 +147,7 @@ def run_daily(
     recommendations and publishes every network in one write. Writes the
     quarantine, metrics, predictions and run summary as versioned tables under
     ``output_dir``, whose earlier versions stay current until the new ones are
-    complete, and returns the summary, one row per network.
+    complete, and returns the summary, one row per network. ``fmt`` is their storage format.
     """
     settings = replace(settings, networks=tuple(networks))
     trained = train_networks(spark, paths.history, settings)
@@ -158,12 +159,12 @@ def run_daily(
     daily = checked_daily_rows(spark, paths.daily, settings).persist()
     try:
         quarantine = quarantined(history, "history").unionByName(quarantined(daily, "daily"))
-        write_version(quarantine, f"{output_dir}/quarantine", partition_by=None)
-        metrics = write_version(trained.holdout_metrics(), f"{output_dir}/holdout_metrics", partition_by=None)
+        write_version(quarantine, f"{output_dir}/quarantine", partition_by=None, fmt=fmt)
+        metrics = write_version(trained.holdout_metrics(), f"{output_dir}/holdout_metrics", partition_by=None, fmt=fmt)
 
         scorable = usable(daily).withColumnRenamed("loaded_at", "first_loaded_at").select(*DAILY_COLUMNS)
         scored = trained.kept_daily_scores(paths.daily, lambda: score_daily(scorable, trained.models, settings))
-        published = spark.read.parquet(write_version(scored, f"{output_dir}/predictions"))
+        published = spark.read.format(fmt).load(write_version(scored, f"{output_dir}/predictions", fmt=fmt))
 
         history_counts = history.groupBy("network").agg(
             F.count_if(F.col("reason").isNull()).alias("history_valid"),
@@ -179,7 +180,7 @@ def run_daily(
         summary = (
             spine.join(history_counts, "network", "left")
             .join(training_summary(trained).select("network", "train_rows", "test_rows", "rebalanced_rows"), "network", "left")
-            .join(spark.read.parquet(metrics).select("network", "auc", "accuracy"), "network", "left")
+            .join(spark.read.format(fmt).load(metrics).select("network", "auc", "accuracy"), "network", "left")
             .join(published_counts, "network", "left")
             .select(
                 "network",
@@ -195,7 +196,7 @@ def run_daily(
                 ],
             )
         )
-        return spark.read.parquet(write_version(summary, f"{output_dir}/run_summary", partition_by=None))
+        return spark.read.format(fmt).load(write_version(summary, f"{output_dir}/run_summary", partition_by=None, fmt=fmt))
     finally:
         history.unpersist()
         daily.unpersist()

@@ -130,28 +130,29 @@ def read_declared(
     required: tuple[str, ...],
     table: str,
     fmt: str = "parquet",
+    optional: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read ``path`` with ``schema`` after checking ``required`` columns are stored.
 
-    Columns of the declared schema that the table does not store and that are not
-    required come back as nulls.
+    Of the other columns that the table does not store, ``optional`` ones come back as nulls. The rest
+    are left out, so that a job that needs one fails naming it.
     """
     if isinstance(path, NetworkTables):
         own = tuple(c for c in required if c != "network")
         parts = [
-            read_declared(spark, one, schema, own, f"{table} of {network}", path.fmt).withColumn("network", F.lit(network))
+            read_declared(spark, one, schema, own, f"{table} of {network}", path.fmt, optional).withColumn("network", F.lit(network))
             for network, one in path.paths
         ]
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     stored = spark.read.format(fmt).load(path).schema
     require_columns(stored, required, table)
     keep = [f for f in schema.fields if f.name.lower() in {s.name.lower() for s in stored.fields}]
     declared = StructType(keep)
     df = spark.read.format(fmt).schema(declared).load(path)
     for f in schema.fields:
-        if f.name not in df.columns:
+        if f.name not in df.columns and f.name in optional:
             df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return df.select(*[f.name for f in schema.fields])
+    return df.select(*[f.name for f in schema.fields if f.name in df.columns])
 
 
 def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -161,7 +162,7 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 def read_daily(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Daily recommendation snapshots, re-deliveries included."""
-    return read_declared(spark, path, RECOMMENDATION_SCHEMA, DAILY_REQUIRED, "move_daily", fmt)
+    return read_declared(spark, path, RECOMMENDATION_SCHEMA, DAILY_REQUIRED, "move_daily", fmt, optional=("IsExecuted",))
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

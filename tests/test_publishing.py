@@ -136,3 +136,22 @@ def test_a_failed_write_keeps_the_published_predictions(spark, scratch):
     with pytest.raises(Exception, match="stop"):
         write_version(_frame(spark, [(2, "npw", D1, 0.3, 0.0, 0)]).withColumn("p_executed", F.raise_error("stop").cast("double")), root)
     assert [r["rec_id"] for r in read_versioned(spark, root).collect()] == [1]
+
+
+def test_a_report_names_the_column_that_its_history_lacks(spark, small, scratch):
+    from shiftcast.plans.history_reports import label_balance, lane_execution_rates
+
+    spark.read.parquet(f"{small}/move_history.parquet").drop("SourceDC").write.parquet(f"{scratch}/move_history.parquet")
+    assert label_balance(spark, scratch).count() == label_balance(spark, small).count()
+    with pytest.raises(Exception, match="SourceDC"):
+        lane_execution_rates(spark, scratch).count()
+
+
+def test_the_daily_run_writes_the_given_format(spark, small, scratch):
+    from shiftcast.plans.ingest import FeedPaths
+
+    summary = {r["network"]: r for r in publishing.run_daily(spark, FeedPaths.in_folder(small), scratch, fmt="orc").collect()}
+    published = read_versioned(spark, f"{scratch}/predictions", "orc").groupBy("network").count()
+    assert {r["network"]: r["count"] for r in published.collect()} == {n: r["daily_scored"] for n, r in summary.items()}
+    for name in ("quarantine", "holdout_metrics", "run_summary"):
+        assert not read_versioned(spark, f"{scratch}/{name}", "orc").isEmpty()
