@@ -81,8 +81,12 @@ def walk_forward_backtest(spark: SparkSession, sf_dir: str, quarters: Sequence[s
 
 
 def as_delivered(typed: DataFrame) -> DataFrame:
-    """Typed recommendations in the layout of the planning feed, so that they can be read as history."""
-    return typed.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in RECOMMENDATION_SCHEMA.fields))
+    """Typed recommendations in the layout of the planning feed, so that they can be read as history.
+
+    Columns that the table does not store are null.
+    """
+    stored = {c: F.col(c) for c in typed.columns}
+    return typed.select(*(stored.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RECOMMENDATION_SCHEMA.fields))
 
 
 def retrain(
