@@ -6,6 +6,7 @@ import json
 import os
 import unicodedata
 from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +24,8 @@ WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
 #: Texts are encoded in groups of about so many characters, and up to twice so many words are remembered.
 GROUP_CHARS, REMEMBERED = 1 << 20, 300_000
+#: Words of more symbols are merged one at a time.
+LONG_WORD = 200
 
 
 class WordEncoder:
@@ -117,8 +120,9 @@ class WordEncoder:
         A table holds the tokens of words of similar length, another the rank of each
         neighbouring pair's merge.
         """
-        results: list[list[int]] = [[]] * len(words)
-        for _, group in groupby(sorted(range(len(words)), key=lambda k: len(words[k])), lambda k: len(words[k]).bit_length()):
+        results = [self.merge_long(w) if len(w) > LONG_WORD else [] for w in words]
+        short = sorted((k for k, w in enumerate(words) if len(w) <= LONG_WORD), key=lambda k: len(words[k]))
+        for _, group in groupby(short, lambda k: len(words[k]).bit_length()):
             group = np.array(list(group))
             tokens = np.full((len(group), max(len(words[k]) for k in group) + 1), -1)
             for row, k in enumerate(group):
@@ -142,6 +146,40 @@ class WordEncoder:
                     ranks[row, at] = self.merge_ranks(tokens[row, at], tokens[row, at + 1])
         return results
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank of each merge by its pair of tokens."""
+        return dict(zip(self.keys[:-1].tolist(), self.key_order.tolist(), strict=True))
+
+    def merge_long(self, symbols: str) -> list[int]:
+        """Apply the merges to one word, in time that hardly grows faster than its length.
+
+        A heap holds the possible merges by rank and place. One whose tokens have changed since is
+        passed over.
+        """
+        tokens = [self.vocabulary[c] for c in symbols[:-1]] + [self.vocabulary[symbols[-1] + WORD_END]]
+        end = len(tokens)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        ranks = self.merge_ranks(np.array(tokens[:-1], np.int64), np.array(tokens[1:], np.int64))
+        places = np.flatnonzero(ranks != NEVER)
+        heap = (ranks[places] << 32 | places).tolist()
+        heapify(heap)
+        while heap:
+            rank, at = divmod(heappop(heap), 1 << 32)
+            gone = after[at]
+            if gone == end or tokens[at] < 0 or self.rank_of.get(tokens[at] << 32 | tokens[gone]) != rank:
+                continue
+            tokens[at], tokens[gone] = int(self.merged[rank]), -1
+            after[at] = after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < end:
+                    new = self.rank_of.get(tokens[left] << 32 | tokens[right])
+                    if new is not None:
+                        heappush(heap, new << 32 | left)
+        return [t for t in tokens if t >= 0]
+
     def learn(self, words: list[str]) -> None:
         """Encode new words: guess all, test all neighbouring tokens at once, merge those that fail."""
         symbols = ["".join(map(self.character.__getitem__, w.encode("utf-8", "replace"))) for w in words]
