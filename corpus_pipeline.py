@@ -22,11 +22,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules of their host."""
+    """Keep documents that pass the quality rules of their host.
+
+    Rows are stored with their counts, so that each text is measured once.
+    """
     prepare(spark)
     row = F.struct(*(F.col(c) for c in docs.columns))
-    measured = docs.select(row.alias("row"), F.col("source").alias("host"), stats_of(F.col("text")).alias("stats"))
-    return judge(measured).filter("kept").select("row.*")
+    path = scratch_path(spark, "measured")
+    docs.select(row.alias("row"), F.col("source").alias("host"), stats_of(F.col("text")).alias("stats")).write.parquet(path)
+    return judge(spark.read.parquet(path)).filter("kept").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ SYMBOLS = "#*$%&|<>"
 STATS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 #: Symbols per word and share of repeated lines above which a document fails: at most hosts, and at distrusted ones.
 LIMITS, STRICT_LIMITS = (1.0, 0.5), (0.1, 0.3)
-#: A host is distrusted if more than this share of its documents is expected to fail.
-DISTRUST = 0.5
+#: A host is distrusted if more than this share of its documents fails, beyond so many standard deviations of doubt.
+DISTRUST, DOUBT = 0.5, 2.0
+#: Least and most documents that the beta prior may count for.
+STRENGTHS = (1.0, 1e6)
 #: Up to so many distrusted hosts are sent to every task; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
@@ -74,29 +76,49 @@ def beyond(stats: str, limits: tuple[float, float]) -> Column:
     return (s.n_symbols > limits[0] * s.n_words) | (s.n_dup_lines > limits[1] * s.n_lines)
 
 
+def beta_prior(hosts: DataFrame) -> tuple[float, float]:
+    """Mean and strength (alpha + beta) of the beta distribution that hosts' failure rates come from.
+
+    ``hosts`` has ``n`` and ``failures``. Rates of small hosts differ by chance alone. The strength
+    comes from how much more the rates differ than chance explains, each weighted by its host's size;
+    hosts of one document each cannot show that, and give the greatest strength.
+    """
+    n, failures = F.col("n").cast("double"), F.col("failures").cast("double")
+    hosts_seen, documents, squares, failed, spread = hosts.agg(
+        F.count("*"), F.sum(n), F.sum(n * n), F.sum(failures), F.sum(failures * failures / n)
+    ).first()
+    mean = failed / documents if documents else 0.0
+    by_chance = hosts_seen - 1
+    room = documents - squares / documents - by_chance if documents else 0.0
+    if not 0 < mean < 1 or room <= 1e-9 * documents:
+        return mean, STRENGTHS[1]
+    alike = ((spread - mean * failed) / (mean * (1 - mean)) - by_chance) / room
+    return mean, min(max(1 / alike - 1, STRENGTHS[0]), STRENGTHS[1]) if alike > 0 else STRENGTHS[1]
+
+
 def host_failure_rates(measured: DataFrame) -> DataFrame:
-    """The expected share of failing documents of each host.
+    """The expected share of failing documents of each host (``host_rate``), and its standard deviation (``doubt``).
 
-    A host with few documents says little about itself: its failures are added to those of a
-    beta prior, whose mean and strength come from the spread of all hosts' rates. A null host is
-    a host of its own.
+    A host with few documents says little about itself: its failures are added to those of the
+    beta prior of all hosts. A null host is a host of its own.
     """
     failed = base_failed("stats") | beyond("stats", LIMITS)
     hosts = measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("failures"))
-    rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread else 1e6
-    return hosts.select("host", ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    mean, strength = beta_prior(hosts)
+    rate = F.col("host_rate")
+    return hosts.withColumn("host_rate", (F.col("failures") + mean * strength) / (F.col("n") + strength)).select(
+        "host", "host_rate", F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1)).alias("doubt")
+    )
 
 
 def judge(measured: DataFrame) -> DataFrame:
     """Add ``kept`` to rows with ``host`` and ``stats``.
 
     A document is dropped if it fails a base rule or is beyond the limits, which are stricter
-    where the host's other documents mostly fail. A clean document is kept at any host.
+    where the host's other documents mostly fail. A clean document is kept at any host. ``measured``
+    is read several times and should be a stored table.
     """
-    distrusted = host_failure_rates(measured).filter(F.col("host_rate") > DISTRUST).checkpoint()
+    distrusted = host_failure_rates(measured).filter(F.col("host_rate") - DOUBT * F.col("doubt") > DISTRUST).checkpoint()
     if distrusted.count() <= BROADCAST_HOSTS:
         distrusted = F.broadcast(distrusted)
     distrusted = distrusted.select(F.col("host").alias("_host"), F.lit(True).alias("_strict"))

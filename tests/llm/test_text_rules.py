@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shiftcast.llm.language import identify, language_predictions, learn_languages
 from shiftcast.llm.licenses import license_scan, scan_licenses
-from shiftcast.llm.quality import judge, quality_verdicts, stats_of, text_stats
+from shiftcast.llm.quality import beta_prior, host_failure_rates, judge, quality_verdicts, stats_of, text_stats
 
 ENGLISH = "this is the house that we have seen with all of the other people from town"
 GERMAN = "das ist ein Haus und wir haben es mit den anderen Leuten nicht gesehen"
@@ -69,6 +72,36 @@ def test_clean_documents_stay_even_at_a_bad_host(spark):
     assert {1, 2, 3} <= kept and not kept & {4, *range(10, 50)}
 
 
+def test_the_host_prior_agrees_with_the_most_likely_one(spark):
+    draw = np.random.default_rng(5)
+    n = draw.integers(1, 60, 800)
+    failures = draw.binomial(n, draw.beta(2, 6, 800))
+    mean, strength = beta_prior(spark.createDataFrame(pd.DataFrame({"n": n, "failures": failures})))
+    seen = Counter(zip(n.tolist(), failures.tolist(), strict=True))
+
+    def likelihood(m: float, s: float) -> float:
+        def log_beta(a: float, b: float) -> float:
+            return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+        return sum(times * (log_beta(k + m * s, size - k + s - m * s) - log_beta(m * s, s - m * s)) for (size, k), times in seen.items())
+
+    best = max(((m / 100, 1.1**s) for m in range(15, 36) for s in range(5, 40)), key=lambda x: likelihood(*x))
+    assert abs(mean - best[0]) < 0.02 and 0.7 < strength / best[1] < 1.4
+
+
+def test_one_bad_document_does_not_condemn_its_host(spark):
+    clean = " ".join(f"word{k}" for k in range(80))
+    bars = " ".join(f"word{k}" + " |" * (k % 3 == 0) for k in range(80))
+    junk = "buy now " * 60
+    stats = spark.createDataFrame([(clean,), (bars,), (junk,)], "text string").select("text", stats_of(F.col("text")).alias("stats")).cache()
+    one_each = [(f"h{k}", junk if k % 3 == 0 else clean) for k in range(300)]
+    pairs = [("pair", junk), ("pair", bars), *((f"g{k}", clean) for k in range(50) for _ in range(9)), *(("bad", x) for x in [junk] * 60 + [bars])]
+    rates = host_failure_rates(spark.createDataFrame(one_each, "host string, text string").join(stats, "text")).collect()
+    assert all(abs(r.host_rate - 1 / 3) < 0.01 for r in rates)
+    judged = judge(spark.createDataFrame(pairs, "host string, text string").join(stats, "text"))
+    assert {(r.host, r.kept) for r in judged.filter(F.col("text") == bars).collect()} == {("pair", True), ("bad", False)}
+
+
 def test_odd_texts_fail_quality_without_an_error(spark, documents, odd_rows):
     rows = {r.doc_id: r for r in quality_verdicts(spark, documents(odd_rows)).collect()}
     assert len(rows) == len(odd_rows)
