@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -13,7 +14,17 @@ from tokenizers import Tokenizer
 
 from shiftcast.llm.articles import main_text, nearest_labels
 from shiftcast.llm.bpe import WordEncoder, encoding_round_trip
-from shiftcast.llm.web_archive import archive_captures, merge_index, merge_runs, parse_archive, read_archives, url_key, write_archives
+from shiftcast.llm.web_archive import (
+    archive_captures,
+    merge_index,
+    merge_runs,
+    parse_record,
+    read_archives,
+    sort_key,
+    unpack_records,
+    url_key,
+    write_archives,
+)
 
 PROSE = "It was the best of times and it was the worst of times for all the people who lived in the old town by the sea. "
 
@@ -57,28 +68,46 @@ def test_runs_are_merged_in_order():
         assert list(merge_runs(runs)) == sorted(x for run in runs for x in run)
 
 
+CAPTURES = "page_id long, url string, captured_at timestamp, html string, record_id string, kept string"
+
+
 def test_archives_return_what_was_written(spark, scratch):
     page = "é\r\n\r\nWARC/1.1\r\n" * 100
-    html = {1: page, 2: page, 3: "short", 4: "short", 5: None, 6: page + "x"}
-    rows = [(i, f"http://www.Example.com/p{i % 2}" if i != 4 else None, datetime(2024, 1, 7 - i), h) for i, h in html.items()]
-    captures = spark.createDataFrame(rows, "page_id long, url string, captured_at timestamp, html string")
-    write_archives(captures, f"{scratch}/w", records_per_archive=2)
-    files = [f"{scratch}/w/{f}" for f in os.listdir(f"{scratch}/w") if f.endswith(".gz")]
-    payloads = {}
+    pages = [
+        (1, page), (2, page), (3, "short"), (4, "short"), (5, None), (6, page + "x"), (-5, "minus"), (None, "none"), (None, page),
+        (7, "a" * 2000), (7, "a" * 2000), (8, "b" * 2000), (8, "c" * 2000), (2**60 + 1, "large id"),
+    ]
+    rows = [(i, None if i == 4 else f"http://www.Example.com/p{(i or 0) % 2}", None if i == 3 else datetime(2024, 1, 1 + k), h, "x", "x") for k, (i, h) in enumerate(pages)]
+    write_archives(spark.createDataFrame(rows, CAPTURES), f"{scratch}/w", records_per_archive=2)
+    index = merge_index(read_archives(spark.read.format("binaryFile").load(f"{scratch}/w")).checkpoint()).collect()
+    assert Counter((r.page_id, r.payload_digest, r.captured_at) for r in index) == Counter(
+        (i, hashlib.sha1((h or "").encode()).hexdigest(), time) for i, _, time, h, *_ in rows
+    )
+    keys = [sort_key((r.url_key, r.captured_at, r.page_id, r.record_id)) for r in index]
+    assert keys == sorted(keys) and len({r.record_id for r in index}) == len(rows)
+    revisits = [(r.page_id, r.refers_to) for r in index if r.record_type == "revisit"]
+    assert sorted(revisits, key=str) == [(1, 2), (7, 7), (None, 2)]
+    for r in index:
+        with open(r.archive.removeprefix("file:"), "rb") as archive:
+            archive.seek(r.offset)
+            fields, _, payload = parse_record(next(unpack_records(archive.read()))[1])
+        assert fields["WARC-Record-ID"] == r.record_id
+        assert r.record_type == "revisit" and not payload or hashlib.sha1(payload).hexdigest() == r.payload_digest
+
+
+def test_archives_are_plain_gzip_files_even_with_very_large_records(spark, scratch):
+    large = "0123456789abcdef" * (1 << 20) + "end"
+    rows = [(1, None, None, large, "x", "x"), (2, None, None, "small", "x", "x")]
+    write_archives(spark.createDataFrame(rows, CAPTURES).coalesce(1), f"{scratch}/w")
+    files = [f"{scratch}/w/{f}" for f in os.listdir(f"{scratch}/w") if f.startswith("part")]
+    payloads = set()
     for file in files:
         with open(file, "rb") as archive:
             content = archive.read()
-        for offset, fields, _, payload in parse_archive(content):
-            assert gzip.decompress(content)[offset:].startswith(b"WARC/1.1\r\n")
-            payloads[fields["WARC-Record-ID"]] = payload.decode()
-    assert payloads == {f"<urn:page:{i}>": "" if i == 1 else h or "" for i, h in html.items()}
-    index = merge_index(read_archives(spark.read.format("binaryFile").load(f"{scratch}/w")).checkpoint()).collect()
-    keys = [(r.url_key, r.captured_at, r.page_id) for r in index]
-    assert keys == sorted(keys) and len(keys) == 6
-    for r in index:
-        payload = (html[r.page_id] or "").encode()
-        assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
-        assert (r.record_type, r.refers_to) == (("revisit", 2) if r.page_id == 1 else ("response", None))
+        records = [record for _, record in unpack_records(content)]
+        assert gzip.decompress(content) == b"".join(records)
+        payloads |= {parse_record(record)[2].decode() for record in records}
+    assert payloads == {large, "small"}
 
 
 def test_no_captures_give_an_empty_index(spark):
@@ -104,6 +133,14 @@ def test_encoding_equals_the_tokenizers_library():
         assert own.decode(ids) == library.decode(numbers, skip_special_tokens=False)
 
 
+def test_very_long_words_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, library, draw = WordEncoder(path), Tokenizer.from_file(path), random.Random(4)
+    texts = ["".join(draw.choices(letters, k=n)) for letters in ("ab", "etaoin", "abcdefghijklmnopqrstuvwxyz") for n in (199, 201, 300_000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_are_encoded(spark, documents, odd_rows):
     rows = {r.doc_id: r for r in encoding_round_trip(spark, documents(odd_rows)).collect()}
     assert len(rows) == len(odd_rows)
