@@ -65,12 +65,16 @@ def write_archives(captures: DataFrame, path: str, records_per_archive: int = 50
     captures.select(
         F.expr("uuid()").alias("record_id"), "page_id", "url", "captured_at", payload.alias("html"),
         F.sha1(F.encode(payload, "UTF-8")).alias("digest"), F.octet_length(payload).alias("bytes"),
-    ).write.parquet(stored)
+    ).write.parquet(stored, compression="zstd")
     measured = spark.read.parquet(stored)
     ids = measured.filter(F.col("bytes") >= LEAST_SHARED).select("record_id", "page_id", "digest")
     holder = F.max(F.struct("page_id", "record_id")).alias("kept")
     shared = ids.groupBy("digest").agg(F.count("*").alias("n"), holder).filter(F.col("n") > 1).select("digest", "kept")
     revisits = ids.join(shared, "digest").filter(F.col("record_id") != F.col("kept.record_id")).select("record_id", "kept")
+    # Stored, so that Spark knows their size and shuffles whole pages only if there are too many revisits to broadcast.
+    known = scratch_path(spark, "revisits")
+    revisits.write.parquet(known)
+    revisits = spark.read.parquet(known)
     revisit = F.col("kept").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), header(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("bytes"))), F.lit("\r\n"))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
