@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -33,13 +34,23 @@ BLOCKS = ARTICLE | ASIDE | HEADINGS | {
     "thead", "tr", "ul",
 }
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: The most frequent words of English, German, French and Spanish prose.
+#: The most frequent words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish, Russian and Turkish
+#: prose, and characters of Chinese and Japanese.
 STOP_WORDS = set(
     "the of and to in a is that for it was on with as be by at from this are or not have "
     "der die das und ist von zu den mit sich des auf ein eine im dem nicht "
     "le la les de et un une que est pour dans qui sur pas par au "
-    "el los las y en por con para del se su lo como".split()
+    "el los las y en por con para del se su lo como "
+    "il di che è per non sono della gli si da anche o os e do da em um uma não mais "
+    "het van een niet dat zijn op voor met w z na się nie do jest to że i "
+    "и в не на что с по как это он из за от но а к у его было "
+    "ve bir bu için ile da de çok olarak "
+    "的 一 是 不 了 在 人 有 我 他 这 中 和 の に は を た が で て と し".split()
 )
+#: Characters of scripts without spaces between words. One says about as much as three letters.
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+#: A page with a smaller share of stop words is in a language that has none here.
+KNOWN_LANGUAGE = 0.03
 #: Limits of the first pass: characters of a short and a long block, shares of linked characters and of stop words.
 SHORT, LONG, LINKED, FEW_STOP_WORDS, MANY_STOP_WORDS = 70, 200, 0.5, 0.1, 0.25
 
@@ -126,20 +137,30 @@ class BlockReader(HTMLParser):
             self.blocks[-1].linked += len(data) * (self.links > 0)
 
 
-def first_label(block: Block, text: str) -> bool | None:
+def stop_words(text: str) -> tuple[int, int]:
+    """How many stop words a text has, and how many words."""
+    words = UNSPACED.sub(r" \g<0> ", text.lower()).split()
+    return sum(w.strip(".,;:!?\"'()«»„“”…") in STOP_WORDS for w in words), len(words)
+
+
+def first_label(block: Block, text: str, known_language: bool = True) -> bool | None:
     """Whether a block belongs to the article, or None where its neighbours must tell.
 
-    Inside an article element only blocks of links are left out.
+    Inside an article element only blocks of links are left out. In a language without stop words
+    here, length decides.
     """
     if block.linked > LINKED * len(text) and not (block.inside and block.heading):
         return False
     if block.inside:
         return True
-    if len(text) < SHORT or block.heading:
+    length = len(text) + 2 * len(UNSPACED.findall(text))
+    if length < SHORT or block.heading:
         return None
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and len(text) >= LONG:
+    if not known_language:
+        return True if length >= LONG else None
+    found, words = stop_words(text)
+    density = found / words
+    if density >= MANY_STOP_WORDS or density >= FEW_STOP_WORDS and length >= LONG:
         return True
     return None if density >= FEW_STOP_WORDS else False
 
@@ -169,7 +190,11 @@ def main_text(html: str | None) -> str:
     blocks = [(b, t) for b in reader.blocks if (t := b.text())]
     certain = [(b, t) for b, t in blocks if b.inside and all(n.main for n in b.named)]
     blocks = certain or [(b, t) for b, t in blocks if all(n.article for n in b.named)]
-    labels = nearest_labels([first_label(b, t) for b, t in blocks])
+    known_language = True
+    if not certain:
+        found, words = map(sum, zip((0, 0), *(stop_words(t) for _, t in blocks), strict=True))
+        known_language = found >= KNOWN_LANGUAGE * words
+    labels = nearest_labels([first_label(b, t, known_language) for b, t in blocks])
     return "\n\n".join(t for (_, t), keep in zip(blocks, labels, strict=True) if keep)
 
 

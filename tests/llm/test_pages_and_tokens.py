@@ -42,6 +42,17 @@ def test_without_an_article_element_blocks_are_judged():
     assert main_text(page).split("\n\n") == ["Title", (PROSE * 3).strip(), "Short.", (PROSE * 2).strip()]
 
 
+def test_pages_in_other_languages_are_judged_too():
+    texts = [
+        "Вечером они вышли из дома и пошли по старой улице к реке, где было тихо и не было людей. Он сказал, что это хорошо. " * 2,
+        "昨天晚上我和他在城里的老街上走了很久，那里的人不多，天气也不冷。他说这是一年中最好的时候，我们都很高兴。" * 2,
+        "Illalla he lähtivät kotoa ja kävelivät vanhaa katua joelle, jossa oli hiljaista eikä ketään muuta näkynyt missään. " * 2,
+    ]
+    for text in texts:
+        page = f"<div><a href=/a>Aaa</a> <a href=/b>Bbb</a></div><h1>Title</h1><p>{text}</p><p>{text}</p><div><a href=/c>{text[:40]}</a></div>"
+        assert main_text(page) == f"Title\n\n{text.strip()}\n\n{text.strip()}"
+
+
 def test_names_do_not_drop_article_text():
     assert main_text('<main class="has-sidebar"><p>One</p><div class="sidebar">Links</div></main>') == "One"
     page = f'<div class="post comments-open"><h2 id="related-work">Work</h2><p>{PROSE * 2}</p><section id="social-impact"><p>{PROSE}</p></section></div>'
