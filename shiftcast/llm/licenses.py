@@ -28,9 +28,31 @@ TEMPLATES = {
     "Licensed under CC BY 4.0": "cc-by",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+    "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this"
+    " work": "cc0",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+    " Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+    " Public License": "agpl",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted": "isc",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and"
+    " accompanying documentation covered by this license": "boost",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+    " liable for any damages arising from the use of this software": "zlib",
+    "This is free and unencumbered software released into the public domain": "unlicense",
 }
 #: Words that tell one license from another. A notice's own ones must all be there.
-NAMING = {"mit", "apache", "general", "public", "mozilla", "cc", "by", "sa", "nc"}
+NAMING = {
+    "mit", "apache", "general", "public", "mozilla", "eclipse", "cc", "by", "sa", "nc", "nd", "lesser", "affero",
+    "associated", "organization", "unencumbered",
+}
+#: Words that make another license of the one that a word names. A notice without them ends before the first of them.
+VARIANTS = {"cc": {"sa", "nc", "nd"}, "general": {"lesser", "affero"}}
 #: Share of a notice's words that a block must have, within a span of at most the notice's length divided by it.
 THRESHOLD = 0.8
 
@@ -90,6 +112,7 @@ def order_notices(notices: dict[str, str], frequency: dict[str, int], threshold:
         ordered.append({
             "label": label, "ids": ids, "needed": needed, "prefix": ids[: len(ids) - needed + 1],
             "words": sorted(words[notice]), "names": sorted(words[notice] & NAMING),
+            "others": sorted(set().union(*(VARIANTS.get(w, set()) for w in words[notice])) - words[notice]),
             "span": math.ceil(len(runs[notice]) / threshold - 1e-9),
         })
     return rank, ordered
@@ -99,11 +122,18 @@ def needed_words(size: int, threshold: float) -> int:
     return math.ceil(threshold * size - 1e-9)
 
 
-def closest_words(words: Column, notice_words: Column, names: Column, span: Column) -> Column:
-    """The most words of a notice in any span of a block that has all words naming its license; null if none has."""
+def closest_words(words: Column, notice_words: Column, names: Column, others: Column, span: Column) -> Column:
+    """The most words of a notice in any span of a block that has all words naming its license; null if none has.
+
+    A span ends before the first word of ``others``, which would name another license.
+    """
+
+    def until(near: Column) -> Column:
+        places = F.filter(F.transform(others, lambda w: F.array_position(near, w).cast("int") - 1), lambda at: at >= 0)
+        return F.slice(near, F.lit(1), F.coalesce(F.array_min(places), F.size(near)))
 
     def shared_from(word: Column, place: Column) -> Column:
-        near = F.slice(words, place + 1, span)
+        near = until(F.slice(words, place + 1, span))
         named = F.size(F.array_except(names, near)) == 0
         return F.when(F.array_contains(notice_words, word) & named, F.size(F.array_intersect(notice_words, near)))
 
@@ -116,8 +146,7 @@ def similar_blocks(blocks: DataFrame, rank: dict[str, int], ordered: list[dict])
     Exact: a pair is a candidate if it shares a prefix word, if the block is long enough, and if
     enough words follow the shared one on both sides; candidates are then compared in full, and the
     shared words must stand close together, with those that name the license. The notices are
-    broadcast; their number is fixed by the caller. Returns row, at (a number for the
-    block), label, containment and words (how many the notice has).
+    broadcast; their number is fixed by the caller. Returns row, label and containment of every match.
     """
     number = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     known = F.array_intersect(words_of(F.col("block")), F.lit(list(rank)))
@@ -131,7 +160,7 @@ def similar_blocks(blocks: DataFrame, rank: dict[str, int], ordered: list[dict])
             F.lit(k).alias("notice"), F.lit(n["label"]).alias("label"), F.lit(n["needed"]).alias("needed"),
             F.lit(n["ids"]).alias("notice_ids"), F.lit(place).alias("notice_place"), F.lit(i).alias("id"),
             F.lit(n["words"]).alias("notice_words"), F.array(*map(F.lit, n["names"])).cast("array<string>").alias("names"),
-            F.lit(n["span"]).alias("span"),
+            F.array(*map(F.lit, n["others"])).cast("array<string>").alias("others"), F.lit(n["span"]).alias("span"),
         )
         for k, n in enumerate(ordered)
         for place, i in enumerate(n["prefix"])
@@ -145,9 +174,9 @@ def similar_blocks(blocks: DataFrame, rank: dict[str, int], ordered: list[dict])
         .filter(shared >= F.col("needed"))
         .dropDuplicates(["at", "notice"])
         .withColumn("words", words_of(F.col("block")))
-        .withColumn("close", closest_words(F.col("words"), F.col("notice_words"), F.col("names"), F.col("span")))
+        .withColumn("close", closest_words(*map(F.col, ("words", "notice_words", "names", "others", "span"))))
         .filter(F.col("close") >= F.col("needed"))
-        .select("row", "at", "label", (F.col("close") / F.size("notice_ids")).alias("containment"), F.size("notice_ids").alias("words"))
+        .select("row", "label", (F.col("close") / F.size("notice_ids")).alias("containment"))
     )
 
 
@@ -180,10 +209,8 @@ def scan_licenses(
     seen = scanned.select(F.explode("known").alias("word")).groupBy("word").count().collect()
     rank, ordered = order_notices(notices, {r["word"]: r["count"] for r in seen}, threshold)
     blocks = scanned.filter(F.col("text").isNotNull()).select("row", F.explode(F.split("text", BLOCK_END)).alias("block"))
-    # Of several notices in one block the best contained, then the longest, names its license.
-    best = F.max(F.struct("containment", "words", "label")).alias("best")
-    found = similar_blocks(blocks, rank, ordered).groupBy("row", "at").agg(best).groupBy("row").agg(
-        F.collect_set("best.label").alias("found"), F.max("best.containment").alias("containment")
+    found = similar_blocks(blocks, rank, ordered).groupBy("row").agg(
+        F.collect_set("label").alias("found"), F.max("containment").alias("containment")
     )
     labels = F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))
     return scanned.join(found, "row", "left").select(

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from shiftcast.llm.language import identify, language_predictions, learn_languages
-from shiftcast.llm.licenses import license_scan, scan_licenses
+from shiftcast.llm.licenses import BLOCK_END, NAMING, PHRASES, TEMPLATES, license_scan, scan_licenses
 from shiftcast.llm.quality import beta_prior, host_failure_rates, judge, quality_verdicts, stats_of, text_stats
 
 ENGLISH = "this is the house that we have seen with all of the other people from town"
@@ -134,6 +134,46 @@ def test_notices_need_the_name_of_their_license_and_words_close_together(spark):
     assert [r.labels for r in rows] == ["", "apache", "", "mit", "mit", ""]
 
 
+def test_every_license_of_a_block_is_named(spark):
+    texts = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License. Licensed under CC BY 4.0": "cc-by,mpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-ND 4.0": "cc-by-nd", "Licensed under CC BY-SA 3.0": "cc-by-sa",
+        "Licensed under CC BY 4.0 and CC BY-NC 4.0": "cc-by,cc-by-nc", "Licensed under CC BY 4.0, pictures licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+    }
+    rows = scan_licenses(spark.createDataFrame(list(texts.items()), "text string, doc_id string")).collect()
+    assert [(r.doc_id, r.labels) for r in rows] == [(x, x) for x in texts.values()]
+
+
+def plain_labels(text: str) -> set[str]:
+    """All notices contained in any span of any block, tried one by one."""
+    found = {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {' '.join(re.findall('[0-9a-z]+', text.lower()))} "}
+    for block in re.split(BLOCK_END, text):
+        words = re.findall("[0-9a-z]+", block.lower())
+        for notice, label in TEMPLATES.items():
+            run = re.findall("[0-9a-z]+", notice.lower())
+            others = {"sa", "nc", "nd"} if "cc" in run else {"lesser", "affero"} if "general" in run else set()
+            for start in range(len(words)):
+                for end in range(start + 1, min(len(words), start + math.ceil(len(run) / 0.8)) + 1):
+                    near = set(words[start:end])
+                    if set(run) & NAMING <= near and not (others - set(run)) & near and len(near & set(run)) >= 0.8 * len(set(run)):
+                        found.add(label)
+    return found
+
+
+def test_notices_are_found_like_in_an_exhaustive_search(spark):
+    draw, texts = random.Random(6), []
+    for _ in range(300):
+        words = " and ".join(draw.choices(list(TEMPLATES), k=draw.randrange(1, 4))).split()
+        for _ in range(draw.randrange(6)):
+            k = draw.randrange(len(words))
+            words[k : k + draw.randrange(2)] = draw.choice([[], ["lesser"], ["other\n\n"], ["NC"], ["words"], ["MIT"], ["x", "y"]])
+        texts.append(" ".join(words))
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert set(filter(None, r.labels.split(","))) == plain_labels(texts[r.doc_id]), texts[r.doc_id]
+
+
 def test_odd_and_repeated_rows_keep_their_own_license_result(spark, documents, odd_rows):
     rows = [*odd_rows, (50, "the mit license", "en", "a"), (50, "the mit license", "en", "a")]
     assert license_scan(spark, documents(rows)).count() == len(rows)
