@@ -16,7 +16,7 @@ from shiftcast.session import scratch_path, table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the model knows; those without a letter go."""
+    """Keep documents for which the model names a language; those without a letter go."""
     model = learn_languages(docs.filter(~held_out()))
     return docs.filter(identify(model, F.col("text")).lang != UNKNOWN)
 
