@@ -1,4 +1,4 @@
-"""Consecutive numbers within groups of any size."""
+"""Consecutive numbers for tables of any size."""
 
 from __future__ import annotations
 
@@ -31,3 +31,16 @@ def number_rows(rows: DataFrame, groups: list[str], order: list[str], name: str,
         .withColumn(name, F.col("_start") + F.row_number().over(within) - 1)
         .drop("_block", "_start")
     )
+
+
+def number_sorted(values: DataFrame, column: str, name: str) -> DataFrame:
+    """The different values of ``column`` with their place in sorted order, from 0, in column ``name``.
+
+    Values are dealt into ranges that are sorted side by side; only one row for each range is ever
+    in one task.
+    """
+    ranges = values.select(column).distinct().repartitionByRange(column).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count("*").alias("_n")).withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    within = Window.partitionBy("_range").orderBy(column)
+    return ranges.join(starts, "_range").select(column, (F.col("_start") + F.row_number().over(within) - 1).alias(name))

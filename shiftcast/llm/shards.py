@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftcast.llm.numbering import number_rows
+from shiftcast.llm.numbering import number_rows, number_sorted
 from shiftcast.llm.session import prepare
 from shiftcast.session import table_path
 
@@ -15,12 +15,6 @@ BUCKETS = 1024
 MAX_LEAVES = 100_000
 
 
-def text_as_number(value: Column) -> Column:
-    """The first seven bytes of a string as a number in the same order; null counts as empty."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(value, F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
-
-
 class Tree:
     """Splits of a k-d tree in flat lists, and the expression that walks a row down to its leaf."""
 
@@ -124,9 +118,10 @@ def weighted_cuts(here: DataFrame, ranges: dict[int, list], tolerance: float) ->
 def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
     """Put every document into one of ``shards`` shards of near-equal bytes.
 
-    The k-d tree splits along language, source and text length. Documents with equal texts are
+    The k-d tree splits along language, source and text length; languages and sources count by their
+    place in sorted order. Documents with equal texts are
     one group and stay in one shard, under the smallest language and source among them; a null
-    text has size 1 and counts as empty, null metadata sorts first, and an empty table gives no
+    text has size 1 and counts as empty, null metadata counts as empty and sorts first, and an empty table gives no
     rows. ``slot`` numbers the documents of a shard from 0.
     """
     text = F.coalesce("text", F.lit(""))
@@ -135,14 +130,18 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text).alias("copies"),
-        text_as_number(F.col("lang")).alias("x0"),
-        text_as_number(F.col("source")).alias("x1"),
+        F.coalesce("lang", F.lit("")).alias("lang"),
+        F.coalesce("source", F.lit("")).alias("source"),
     )
     prepare(spark)
-    values = [F.min("x0").alias("x0"), F.min("x1").alias("x1"), F.log2(F.max("size")).alias("x2")]
+    values = [F.min("lang").alias("lang"), F.min("source").alias("source"), F.log2(F.max("size")).alias("x2")]
     groups = documents.groupBy("copies").agg(
         F.sum("size").alias("bytes"), F.count("*").alias("n"), *values
     ).checkpoint()
+    groups = (
+        groups.join(number_sorted(groups, "lang", "x0"), "lang").join(number_sorted(groups, "source", "x1"), "source")
+        .drop("lang", "source").checkpoint()
+    )
     stats = groups.agg(
         F.sum("n"), F.sum("bytes"), *(f(f"x{d}") for d in range(3) for f in (F.min, F.max))
     ).first()
@@ -157,7 +156,7 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     leaf = {node: k for k, node in enumerate(n for n, c in enumerate(tree.child) if not c)}
     numbers = F.lit([leaf.get(n, -1) for n in range(len(tree.child))])
     placed = groups.select("copies", F.get(numbers, tree.node_of(F.col("at"))).alias("shard"))
-    rows = documents.drop("x0", "x1").join(placed, "copies").drop("copies").checkpoint()
+    rows = documents.drop("lang", "source").join(placed, "copies").drop("copies").checkpoint()
     return number_rows(rows, ["shard"], ["doc_id", "text_crc32"], "slot", n_rows or 0).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),

@@ -10,11 +10,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftcast.llm.numbering import number_rows
+from shiftcast.llm.numbering import number_rows, number_sorted
 from shiftcast.llm.packing import fullest_combination, pack, plan_sequences, sequence_packing
-from shiftcast.llm.shards import shard_documents
+from shiftcast.llm.shards import kd_tree, shard_documents
 
 
 def test_numbers_have_no_gaps_in_any_group(spark):
@@ -25,6 +26,45 @@ def test_numbers_have_no_gaps_in_any_group(spark):
     assert all(sorted(n) == list(range(len(n))) for n in found.values())
 
 
+def test_values_are_numbered_in_sorted_order(spark):
+    values = [f"https://host/{i % 300}" for i in range(900)] + ["", "é"]
+    found = number_sorted(spark.createDataFrame([(v,) for v in values], "v string"), "v", "n").collect()
+    assert sorted((r.n, r.v) for r in found) == list(enumerate(sorted(set(values))))
+
+
+def plain_leaves(groups: list[tuple[list[int], int]], leaves: int) -> list[list[tuple[list[int], int]]]:
+    if leaves == 1:
+        return [groups]
+    widest = max(range(2), key=lambda d: max(at[d] for at, _ in groups) - min(at[d] for at, _ in groups))
+    groups = sorted(groups, key=lambda g: g[0][widest])
+    low = (leaves + 1) // 2
+    want = sum(size for _, size in groups) * low / leaves
+    upto = [0, *itertools.accumulate(size for _, size in groups)]
+    cut = min(range(len(upto)), key=lambda k: abs(upto[k] - want))
+    return plain_leaves(groups[:cut], low) + plain_leaves(groups[cut:], leaves - low)
+
+
+def test_the_tree_is_cut_at_weighted_medians(spark):
+    draw = random.Random(9)
+    groups = [([x, y], draw.randrange(1, 1000)) for x, y in zip(draw.sample(range(10**12), 400), draw.sample(range(10**11), 400))]
+    rows = spark.createDataFrame(groups, "at array<long>, bytes long")
+    tree = kd_tree(rows, 2, -(-sum(size for _, size in groups) // 6))
+    found = defaultdict(set)
+    for r in rows.select("at", tree.node_of(F.col("at")).alias("node")).collect():
+        found[r.node].add(tuple(r["at"]))
+    assert {frozenset(x) for x in found.values()} == {frozenset(tuple(at) for at, _ in leaf) for leaf in plain_leaves(groups, 6)}
+
+
+def test_sources_that_begin_alike_are_told_apart(spark, documents):
+    rows = [(i, f"{i:06} some text", "en", f"https://example.org/{i % 8}") for i in range(1600)]
+    folder = documents(rows)
+    source = {i: s for i, _, _, s in rows}
+    sources = defaultdict(set)
+    for r in shard_documents(spark, folder).collect():
+        sources[r.shard].add(source[r.doc_id])
+    assert len(sources) == 8 and all(len(s) <= 2 for s in sources.values())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, documents):
     draw = random.Random(1)
     rows = [(i, "x" * draw.randrange(50, 400) + str(i // 2), draw.choice(["en", "fr", None]), f"s{i % 9}") for i in range(2000)]
