@@ -14,7 +14,11 @@ from shiftcast.llm.session import prepare
 from shiftcast.session import table_path
 
 UNKNOWN = "und"
-SLOT_BITS, HASHES = 20, 3
+HASHES = 3
+#: Slots for each learned n-gram, and most slots of a filter (32 MB for every 64 languages). Fuller
+#: filters have more false hits, which are subtracted.
+SLOTS_PER_NGRAM, MOST_SLOT_BITS = 16, 22
+WORD = 64
 #: Odd multipliers that send an n-gram to its slots.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CHUNK = 1 << 20
@@ -22,7 +26,7 @@ CHUNK = 1 << 20
 
 @dataclass
 class LanguageModel:
-    """``filters[slot]`` has bit l set if an n-gram of ``languages[l]`` was sent to that slot.
+    """``filters[l // 64, slot]`` has bit l % 64 set if an n-gram of ``languages[l]`` was sent to that slot.
 
     ``false_hits[l]`` is how often an n-gram that language l lacks still seems to be there.
     """
@@ -48,8 +52,9 @@ def ngrams(text: str) -> np.ndarray:
     return codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]
 
 
-def slots(grams: np.ndarray, k: int) -> np.ndarray:
-    return (grams ^ grams >> np.uint64(29)) * MIXERS[k] >> np.uint64(64 - SLOT_BITS)
+def slots(grams: np.ndarray, k: int, n_slots: int) -> np.ndarray:
+    """The k-th slot of each n-gram in a filter of ``n_slots``, a power of 2."""
+    return (grams ^ grams >> np.uint64(29)) * MIXERS[k] >> np.uint64(65 - n_slots.bit_length())
 
 
 def language_shares(model: LanguageModel, text: str) -> np.ndarray | None:
@@ -60,10 +65,11 @@ def language_shares(model: LanguageModel, text: str) -> np.ndarray | None:
     hits, total = np.zeros(len(model.languages)), 0
     for start in range(0, len(text), CHUNK):
         grams = ngrams(text[start : start + CHUNK])
-        found = model.filters[slots(grams, 0)]
-        for k in range(1, HASHES):
-            found &= model.filters[slots(grams, k)]
-        hits += [np.count_nonzero(found & np.uint64(1 << b)) for b in range(len(hits))]
+        places = [slots(grams, k, model.filters.shape[1]) for k in range(HASHES)]
+        for word, languages in enumerate(model.filters):
+            found = np.bitwise_and.reduce([languages[p] for p in places])
+            own = hits[word * WORD : (word + 1) * WORD]
+            own += [np.count_nonzero(found & np.uint64(1 << b)) for b in range(len(own))]
         total += len(grams)
     if not total:
         return None
@@ -77,50 +83,58 @@ def count_ngrams(batches):
             yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int64), "n": n})
 
 
-def learn_languages(
-    documents: DataFrame, per_language: int = 1000, max_ngrams: int = 200_000, share: float = 0.3
-) -> LanguageModel:
+def learn_languages(documents: DataFrame, per_language: int = 1000, share: float = 0.3) -> LanguageModel:
     """Learn filters from labelled documents (``doc_id``, ``text``, ``lang``).
 
     Reads about ``per_language`` documents of each language, or all if there are fewer, chosen by a
-    hash of doc_id. An
-    n-gram enters a language's filter if it is at least ``share`` times as frequent there as in
-    the language where it is most frequent. The ``max_ngrams`` most frequent n-grams are kept.
-    Rows with a null text or language are passed over; at most 64 languages fit a slot.
+    hash of doc_id. An n-gram enters a language's filter if it is at least ``share`` times as frequent
+    there as in the language where it is most frequent. Rows with a null text or language are passed
+    over. Spark builds the filters; only they reach the driver.
     """
     prepare(documents.sparkSession)
-    languages = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect() if r["lang"] is not None}
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; at most 64 fit")
-    share_read = F.create_map(*(F.lit(x) for lang, n in languages.items() for x in (lang, per_language / n)))
+    sizes = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect() if r["lang"] is not None}
+    share_read = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    sample = documents.filter(F.col("text").isNotNull() & (drawn < F.element_at(share_read, F.col("lang")))) if languages else documents.limit(0)
+    sample = documents.filter(F.col("text").isNotNull() & (drawn < F.element_at(share_read, F.col("lang")))) if sizes else documents.limit(0)
     counts = (
         sample.select("lang", "text").mapInPandas(count_ngrams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     counts = counts.checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    by_gram = Window.partitionBy("gram")
     kept = (
         counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
-        .withColumn("top", F.max("rate").over(by_gram))
-        .filter(F.col("rate") >= share * F.col("top"))
-        .groupBy("gram").agg(F.collect_list("lang").alias("langs"), F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "gram").limit(max_ngrams)
-        .collect()
+        .withColumn("top", F.max("rate").over(Window.partitionBy("gram")))
+        .filter(F.col("rate") >= share * F.col("top")).select("lang", "gram").checkpoint()
     )
-    languages = sorted({lang for row in kept for lang in row.langs})
-    bit = {lang: 1 << k for k, lang in enumerate(languages)}
-    grams = np.array([row.gram for row in kept], np.int64).astype(np.uint64)
-    masks = np.array([sum(bit[x] for x in row.langs) for row in kept], np.uint64)
-    filters = np.zeros(1 << SLOT_BITS, np.uint64)
-    for k in range(HASHES):
-        np.bitwise_or.at(filters, slots(grams, k), masks)
-    full = [np.mean(filters >> np.uint64(b) & np.uint64(1)) for b in range(len(languages))]
+    found = {r["lang"]: r["count"] for r in kept.groupBy("lang").count().collect()}
+    languages = sorted(found)
+    bits = min(MOST_SLOT_BITS, (SLOTS_PER_NGRAM * sum(found.values())).bit_length())
+    filters = np.zeros((-(-len(languages) // WORD), 1 << bits), np.uint64)
+    masks = kept.mapInPandas(slot_masks(languages, 1 << bits), "word long, slot long, mask long")
+    masks = masks.groupBy("word", "slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+    word, slot, mask = (masks[c].to_numpy() for c in ("word", "slot", "mask"))
+    filters[word, slot] = mask.view(np.uint64)
+    full = [np.mean(filters[n // WORD] >> np.uint64(n % WORD) & np.uint64(1)) for n in range(len(languages))]
     return LanguageModel(languages, filters, np.array(full) ** HASHES)
 
 
+def slot_masks(languages: list[str], n_slots: int):
+    """A function from rows of lang and gram to the bits that they set in the filters."""
+    number = {language: n for n, language in enumerate(languages)}
+
+    def masks(batches):
+        for batch in batches:
+            language = batch["lang"].map(number).to_numpy(np.uint64)
+            grams = batch["gram"].to_numpy(np.int64).astype(np.uint64)
+            mask = (np.uint64(1) << language % np.uint64(WORD)).view(np.int64)
+            for k in range(HASHES):
+                slot = slots(grams, k, n_slots).astype(np.int64)
+                yield pd.DataFrame({"word": (language // np.uint64(WORD)).astype(np.int64), "slot": slot, "mask": mask})
+
+    return masks
+
+
 def identify(model: LanguageModel, text: Column) -> Column:
     """A struct of the most likely language (``lang``) and its part of all languages' shares (``score``).
 

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from shiftcast.llm.language import identify, language_predictions, learn_languages
+from shiftcast.llm.language import identify, language_predictions, language_shares, learn_languages, ngrams
 from shiftcast.llm.licenses import BLOCK_END, NAMING, PHRASES, TEMPLATES, license_scan, scan_licenses
 from shiftcast.llm.quality import beta_prior, host_failure_rates, judge, quality_verdicts, stats_of, text_stats
 
@@ -45,6 +45,22 @@ def test_two_languages(spark):
     assert [r[0] for r in said.collect()] == ["en", "de"]
 
 
+def test_a_hundred_languages_are_told_apart(spark):
+    draw = random.Random(10)
+    letters = "abcdefghijklmnopqrstuvwxyzабвгдежзийклмнопрстуфхцчшщъыьэюя"
+    words = {f"l{k:02}": ["".join(draw.choices(letters, k=5)) for _ in range(25)] for k in range(100)}
+    texts = [(i, " ".join(draw.choices(own, k=60)), name) for i, (name, own) in enumerate(list(words.items()) * 3)]
+    model = learn_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert model.languages == sorted(words)
+    known = {name: set(np.concatenate([ngrams(t) for _, t, own in texts if own == name]).tolist()) for name in words}
+    for name, own in words.items():
+        text = " ".join(draw.choices(own, k=30))
+        shares = language_shares(model, text)
+        assert model.languages[int(np.argmax(shares))] == name
+        exact = np.mean([g in known[name] for g in ngrams(text).tolist()])
+        assert abs(shares[model.languages.index(name)] - exact) < 0.1
+
+
 def plain_stats(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))
