@@ -68,7 +68,8 @@ def as_text(a: Column) -> Column:
 def edit_likeness(versions: DataFrame) -> DataFrame:
     """Compare each text's fingerprint with that of its edited version and of a neighbour.
 
-    ``versions`` has doc_id, text, sketch, edited and next_sketch.
+    ``versions`` has doc_id, text, sketch, edited and next_sketch. ``kept_in_edited`` is the estimated
+    share of the text's shingles that the edited version still has, ``distinct_shingles`` their number.
     """
     sketched = versions.withColumn("edited_sketch", sketch(F.col("edited")))
     return sketched.select(
@@ -79,4 +80,6 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        containment(F.col("sketch"), F.col("edited_sketch")).alias("kept_in_edited"),
+        distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
     )
