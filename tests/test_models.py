@@ -164,3 +164,9 @@ def test_windowed_training_uses_only_its_report_days(spark, small):
     inside = {r[0]: r[1] for r in days.groupBy("network").count().collect()}
     for r in training.windowed_training(spark, small, "2024-03-01", "2024-12-31").collect():
         assert r["train_rows"] + r["test_rows"] == inside[r["network"]]
+
+
+def test_large_networks_are_fitted_in_bounded_tasks():
+    assert forest.train_partitions(DEFAULT_SETTINGS, 10_000) == 4
+    assert forest.train_partitions(DEFAULT_SETTINGS, 20_000_000) == 80
+    assert not forest.forest_estimator(DEFAULT_SETTINGS).getCacheNodeIds()
