@@ -166,7 +166,15 @@ def test_windowed_training_uses_only_its_report_days(spark, small):
         assert r["train_rows"] + r["test_rows"] == inside[r["network"]]
 
 
-def test_large_networks_are_fitted_in_bounded_tasks():
+def test_large_networks_are_fitted_in_bounded_tasks(spark):
     assert forest.train_partitions(DEFAULT_SETTINGS, 10_000) == 4
     assert forest.train_partitions(DEFAULT_SETTINGS, 20_000_000) == 80
     assert not forest.forest_estimator(DEFAULT_SETTINGS).getCacheNodeIds()
+
+
+def test_large_networks_are_sorted_by_features(spark):
+    made_up = [(i, 0, i * 7 % 5, float(i * 3 % 4), float(i), i % 2) for i in range(40)]
+    rows = spark.createDataFrame(made_up, "rec_id long, copy int, DaystoSalvage int, Distance double, Value_of_move double, IsExecuted int")
+    by_id = [r[0][2] for r in forest.training_frame(rows, DEFAULT_SETTINGS, 1, 40).collect()]
+    by_features = [tuple(r[0]) for r in forest.training_frame(rows, DEFAULT_SETTINGS, 1, 1_000_000).collect()]
+    assert by_id == sorted(by_id) and by_features == sorted(by_features) and len(by_features) == 40
