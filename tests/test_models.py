@@ -178,3 +178,29 @@ def test_large_networks_are_sorted_by_features(spark):
     by_id = [r[0][2] for r in forest.training_frame(rows, DEFAULT_SETTINGS, 1, 40).collect()]
     by_features = [tuple(r[0]) for r in forest.training_frame(rows, DEFAULT_SETTINGS, 1, 1_000_000).collect()]
     assert by_id == sorted(by_id) and by_features == sorted(by_features) and len(by_features) == 40
+
+
+def test_like_rows_of_large_networks_are_counted_whatever_their_number(spark):
+    few = replace(DEFAULT_SETTINGS, networks=("npw",), num_trees=5, most_rows_sorted_by_id=1000, least_groups_drawn=500, values_per_feature=4)
+    groups, scores = [], []
+    for number, partitions in ((20_000, 3), (80_000, 3), (80_000, 8)):
+        # Made-up rows: no two have the same features; short moves are carried out more often.
+        rows = spark.range(0, number, 1, partitions).select(
+            F.col("id").alias("rec_id"), F.lit("npw").alias("network"), F.lit(0).alias("copy"), (F.col("id") % 90).cast("int").alias("DaystoSalvage"),
+            (F.col("id") * 7919 % number / 7 + 0.1).alias("Distance"), (F.col("id") * 104_729 % number / 3 - 50).alias("Value_of_move"),
+            (F.col("id") * 7919 % number + F.col("id") % 11 * 2000 < number / 2).cast("int").alias("IsExecuted"),
+        )
+        typical = forest.typical_values(rows, few)["npw"]
+        counted = forest.counted_rows(rows, few, typical, number)
+        sums = {r[0]: r[1] for r in counted.groupBy("IsExecuted").agg(F.sum(forest.WEIGHT)).collect()}
+        assert sums == pytest.approx({r[0]: r[1] for r in rows.groupBy("IsExecuted").count().collect()})
+        groups.append(counted.count())
+
+        models = forest.fit_per_network(rows, few, rows_per_network={"npw": number})
+        moved = rows.withColumns({f: forest.nearest(F.col(f), typical[f]) for f in few.features})
+        own, near = ({r["rec_id"]: r["p_executed"] for r in forest.score(r, models, few).collect()} for r in (rows, moved))
+        assert own == near and len(set(own.values())) > 2
+        scores.append(own)
+    assert max(groups) <= 500 + 2 * 4**3
+    assert scores[1] == pytest.approx(scores[2])
+    forest.fit_per_network(rows, few, lambda: forest.gbt_estimator(few, 2, 2), rows_per_network={"npw": number})
