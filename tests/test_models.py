@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.config import DEFAULT_SETTINGS, FEATURES
 from shiftcast.operators import forest
+from shiftcast.operators.sampling import expand_copies
 from shiftcast.plans import publishing, scoring, training
 from shiftcast.plans.ingest import FeedPaths, daily_ingest, history_ingest, valid_history
 from shiftcast.sources.sinks import read_versioned
@@ -204,3 +205,39 @@ def test_like_rows_of_large_networks_are_counted_whatever_their_number(spark):
     assert max(groups) <= 500 + 2 * 4**3
     assert scores[1] == pytest.approx(scores[2])
     forest.fit_per_network(rows, few, lambda: forest.gbt_estimator(few, 2, 2), rows_per_network={"npw": number})
+
+
+def _made_up_moves(spark, number):
+    """Made-up rows with a few copies each; short moves are carried out more often."""
+    return spark.range(0, number, 1, 3).select(
+        F.col("id").alias("rec_id"), F.lit("npw").alias("network"), (F.col("id") % 90).cast("int").alias("DaystoSalvage"),
+        (F.col("id") * 7919 % number / 7).alias("Distance"), (F.col("id") * 104_729 % number / 3 - 50).alias("Value_of_move"),
+        (F.col("id") * 7919 % number + F.col("id") % 11 * 200 < number / 2).cast("int").alias("IsExecuted"), (F.col("id") % 4).cast("int").alias("copies"),
+    )
+
+
+def test_rows_count_as_often_as_their_copies(spark):
+    few = replace(DEFAULT_SETTINGS, networks=("npw",), num_trees=4, max_depth=4, least_groups_drawn=500, values_per_feature=5)
+    rows = _made_up_moves(spark, 4000).persist()
+    for most in (1000, 1_000_000):
+        settings = replace(few, most_rows_sorted_by_id=most)
+        estimators = [lambda: forest.forest_estimator(settings), lambda: forest.forest_estimator(settings, 2, 3)]
+        fitted = forest.fit_each(rows, settings, estimators, rows_per_network={"npw": 6000})
+        written_out = forest.fit_per_network(expand_copies(rows), settings, rows_per_network={"npw": 6000})
+        assert [models["npw"].getNumTrees for models in fitted] == [4, 2]
+        one, other = ({r["rec_id"]: r["p_executed"] for r in forest.score(rows, m, settings).collect()} for m in (fitted[0], written_out))
+        assert one == other and len(set(one.values())) > 2
+
+
+def test_rows_that_are_alike_to_a_model_are_scored_once(spark):
+    few = replace(DEFAULT_SETTINGS, networks=("npw",), num_trees=4, max_depth=4)
+    rows = _made_up_moves(spark, 4000).persist()
+    for make in (None, lambda: forest.gbt_estimator(few, 3, 3)):
+        models = forest.fit_per_network(rows, few, make)
+        singly = forest.score(rows, models, few)
+        looked_up = forest.score(rows, models, replace(few, most_rows_scored_singly=100))
+        assert looked_up.columns == singly.columns and looked_up.dtypes == singly.dtypes
+        assert {tuple(r) for r in looked_up.collect()} == {tuple(r) for r in singly.collect()}
+    incomplete = rows.withColumn("Distance", F.when(F.col("rec_id") != 7, F.col("Distance")))
+    with pytest.raises(Exception, match="lacks one of DaystoSalvage, Distance"):
+        forest.score(incomplete, models, replace(few, most_rows_scored_singly=100)).collect()
