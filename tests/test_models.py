@@ -241,3 +241,14 @@ def test_rows_that_are_alike_to_a_model_are_scored_once(spark):
     incomplete = rows.withColumn("Distance", F.when(F.col("rec_id") != 7, F.col("Distance")))
     with pytest.raises(Exception, match="lacks one of DaystoSalvage, Distance"):
         forest.score(incomplete, models, replace(few, most_rows_scored_singly=100)).collect()
+
+
+def test_tasks_that_look_scores_up_do_not_get_the_model(spark, capsys):
+    few = replace(DEFAULT_SETTINGS, networks=("npw",), num_trees=4, max_depth=4)
+    rows = _made_up_moves(spark, 4000).persist()
+    models = forest.fit_per_network(rows, few)
+    plans = []
+    for most in (100, 1_000_000):
+        forest.score(rows, models, replace(few, most_rows_scored_singly=most)).explain()
+        plans.append(capsys.readouterr().out)
+    assert "UDF" not in plans[0] and "UDF" in plans[1]
